@@ -252,7 +252,9 @@ def last_good_tables(releases: DataFrame, files: DataFrame, stored: DataFrame, t
                      warn: bool = True) -> DataFrame:
     """Per whole-file table of release ``tag``, the release served and why it fell back."""
     targets = files.where((F.col("tag") == tag) & F.col("partition").isNull()).select("table_name", "partition").distinct()
-    served = served_files(releases, files, stored, tag, targets).select("table_name", "served_tag", "fallback_reason")
+    # One row per table of the release: small, and used by the warning and the result.
+    served = served_files(releases, files, stored, tag, targets).select(
+        "table_name", "served_tag", "fallback_reason").persist()
     if warn:
         _warn_fallbacks(served, "tables", F.col("table_name"), strict)
     return served
@@ -295,10 +297,12 @@ def last_good_partitions(releases: DataFrame, files: DataFrame, stored: DataFram
     parts = requested_partitions(files, tag, table, seasons)
     targets = spark.createDataFrame([(table, p, i) for i, p in enumerate(parts)],
                                     "table_name string, partition string, ordinal int")
-    served = served_files(releases, files, stored, tag, targets)
+    # One row per requested season: small, and used by the warning and the result.
+    served = served_files(releases, files, stored, tag, targets).select(
+        "table_name", "partition", "served_tag", "fallback_reason").persist()
     if warn:
         _warn_fallbacks(served, f"{table} seasons", F.col("partition"), strict)
-    return served.select("table_name", "partition", "served_tag", "fallback_reason")
+    return served
 
 
 def table_provenance(releases: DataFrame, files: DataFrame, stored: DataFrame, tag: str, table: str,
@@ -306,7 +310,7 @@ def table_provenance(releases: DataFrame, files: DataFrame, stored: DataFrame, t
     """Lineage of one whole-file table read: source, served release and version, file, license."""
     spark = files.sparkSession
     targets = spark.createDataFrame([(table, None)], "table_name string, partition string")
-    served = served_files(releases, files, stored, tag, targets)
+    served = served_files(releases, files, stored, tag, targets).persist()
     row = served.first()
     if row is None or row["served_tag"] is None:
         raise DataNotAvailableError(f"no good copy of {table!r} exists in {tag!r} or any earlier usable release")
@@ -333,9 +337,10 @@ def partition_provenance(releases: DataFrame, files: DataFrame, stored: DataFram
     parts = requested_partitions(files, tag, table, seasons)
     targets = spark.createDataFrame([(table, p, i) for i, p in enumerate(parts)],
                                     "table_name string, partition string, ordinal int")
+    # One row per requested season: small, and used by the checks and the roll-up.
     served = served_files(releases, files, stored, tag, targets).join(
         targets.select("partition", "ordinal"), "partition"
-    )
+    ).persist()
     unserved = served.where(F.col("served_tag").isNull()).count()
     if unserved:
         raise DataNotAvailableError(f"{unserved} partition(s) of {table!r} have no good copy in {tag!r} or earlier")
