@@ -175,37 +175,37 @@ class GameLevel:
             df = df.where(F.col("d_pos").isin(codes)) if codes else df.where(F.lit(False))
         return select_columns(df, columns)
 
-    def plays(self, seasons=None, *, all_seasons=False, team=None, game_id=None, game_type=DEFAULT, columns=None):
+    def plays(self, seasons=None, *, all_seasons=False, team=None, game_id=None, game_type=DEFAULT, columns=None, **unsupported):
         """One row per play; ``team`` matches the batting or pitching side."""
-        return self._read("plays", seasons, all_seasons, team=team, game_id=game_id, game_type=game_type, columns=columns)
+        return self._read("plays", seasons, all_seasons, team=team, game_id=game_id, game_type=game_type, columns=columns, **unsupported)
 
-    def game_info(self, seasons=None, *, team=None, game_id=None, game_type=DEFAULT, columns=None):
+    def game_info(self, seasons=None, *, team=None, game_id=None, game_type=DEFAULT, columns=None, **unsupported):
         """One row per game; ``team`` matches the visiting or home side."""
-        return self._read("game_info", seasons, False, team=team, game_id=game_id, game_type=game_type, columns=columns)
+        return self._read("game_info", seasons, False, team=team, game_id=game_id, game_type=game_type, columns=columns, **unsupported)
 
     def team_stats(self, seasons=None, *, all_seasons=False, team=None, game_id=None, game_type=DEFAULT,
-                   stattype=DEFAULT, columns=None):
+                   stattype=DEFAULT, columns=None, **unsupported):
         """One row per team, game and stat type; ``team`` matches the team's own side only."""
         return self._read("team_stats", seasons, all_seasons, team=team, game_id=game_id, game_type=game_type,
-                          stattype=stattype, columns=columns)
+                          stattype=stattype, columns=columns, **unsupported)
 
     def batting(self, seasons=None, *, all_seasons=False, player_id=None, team=None, game_id=None,
-                game_type=DEFAULT, stattype=DEFAULT, columns=None):
+                game_type=DEFAULT, stattype=DEFAULT, columns=None, **unsupported):
         """One row per batter, game, team and stat type."""
         return self._read("batting", seasons, all_seasons, player_id=player_id, team=team, game_id=game_id,
-                          game_type=game_type, stattype=stattype, columns=columns)
+                          game_type=game_type, stattype=stattype, columns=columns, **unsupported)
 
     def pitching(self, seasons=None, *, all_seasons=False, player_id=None, team=None, game_id=None,
-                 game_type=DEFAULT, stattype=DEFAULT, columns=None):
+                 game_type=DEFAULT, stattype=DEFAULT, columns=None, **unsupported):
         """One row per pitcher, game, team and stat type."""
         return self._read("pitching", seasons, all_seasons, player_id=player_id, team=team, game_id=game_id,
-                          game_type=game_type, stattype=stattype, columns=columns)
+                          game_type=game_type, stattype=stattype, columns=columns, **unsupported)
 
     def fielding(self, seasons=None, *, all_seasons=False, player_id=None, team=None, game_id=None,
-                 position=None, game_type=DEFAULT, stattype=DEFAULT, columns=None):
+                 position=None, game_type=DEFAULT, stattype=DEFAULT, columns=None, **unsupported):
         """One row per fielder, game, team, sequence, position and stat type."""
         return self._read("fielding", seasons, all_seasons, player_id=player_id, team=team, game_id=game_id,
-                          position=position, game_type=game_type, stattype=stattype, columns=columns)
+                          position=position, game_type=game_type, stattype=stattype, columns=columns, **unsupported)
 
     def all_players(self, seasons=None, *, player_id=None, team=None, columns=None, **unsupported):
         """One row per player, team and season; there is no game-type default."""
