@@ -189,25 +189,42 @@ def _release_row(releases: DataFrame, tag: str) -> Any:
     return row
 
 
+def partition_status(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per release, table and partition: whether all its files are good, and its files.
+
+    A partition may be written as several files; it is good only if every
+    file is. ``reason`` is the first failing check over its files ('missing'
+    before 'corrupt' before 'schema'); ``paths`` lists its files in path order.
+    """
+    rank = F.when(F.col("reason") == "missing", 1).when(F.col("reason") == "corrupt", 2).when(
+        F.col("reason") == "schema", 3)
+    return file_status(files, stored).groupBy("tag", "table_name", "partition").agg(
+        F.min_by("reason", rank).alias("reason"),
+        F.sort_array(F.collect_list("path")).alias("paths"),
+        F.min("written_at").alias("written_at"),
+    )
+
+
 def served_files(releases: DataFrame, files: DataFrame, stored: DataFrame, tag: str, targets: DataFrame,
                  supported: Iterable[int] = SUPPORTED_SCHEMAS) -> DataFrame:
-    """For each requested (table_name, partition) of release ``tag``, the file actually served.
+    """For each requested (table_name, partition) of release ``tag``, the files actually served.
 
     ``targets`` holds the requested ``table_name, partition`` pairs (partition
-    null for whole-file tables). A pair is served from ``tag`` when that
-    release's file is good; otherwise from the newest earlier release of the
-    same source (build time, then numeric suffix) that is not withdrawn, has a
-    supported schema and holds a good file for the pair. Returns the pairs
-    with ``served_tag`` (null if none), ``fallback_reason``, and the served
-    file's ``path``, ``written_at`` and release ``version``.
+    null for whole-file tables). A pair is served from ``tag`` when all of that
+    release's files for it are good; otherwise, as a whole, from the newest
+    earlier release of the same source (build time, then numeric suffix) that
+    is not withdrawn, has a supported schema and holds good files for the
+    pair. Returns the pairs with ``served_tag`` (null if none),
+    ``fallback_reason``, the served ``paths`` (and the first as ``path``),
+    their earliest ``written_at`` and the serving release's ``version``.
     """
     supported = [int(s) for s in supported]
     target = _release_row(releases, tag)
-    status = file_status(files.where(F.col("source") == target["source"]), stored)
+    status = partition_status(files.where(F.col("source") == target["source"]), stored)
     wanted = targets.select(F.col("table_name").alias("_tt"), F.col("partition").alias("_tp")).distinct()
 
     own = status.where(F.col("tag") == tag).select(
-        "table_name", "partition", F.col("reason").alias("fallback"), F.col("path").alias("_own_path"),
+        "table_name", "partition", F.col("reason").alias("fallback"), F.col("paths").alias("_own_paths"),
         F.col("written_at").alias("_own_written"),
     )
     rel = releases.select("tag", "built_at", "version", "withdrawn", "schema_version")
@@ -222,7 +239,7 @@ def served_files(releases: DataFrame, files: DataFrame, stored: DataFrame, tag:
         .join(wanted, (F.col("table_name") == F.col("_tt")) & F.col("partition").eqNullSafe(F.col("_tp")),
               "left_semi")
         .groupBy("table_name", "partition")
-        .agg(F.max_by(F.struct("tag", "path", "written_at", "version"), newest_order()).alias("fb"))
+        .agg(F.max_by(F.struct("tag", "paths", "written_at", "version"), newest_order()).alias("fb"))
     )
     t = targets.alias("q")
     j = t.join(own.alias("o"), (F.col("q.table_name") == F.col("o.table_name"))
@@ -230,12 +247,14 @@ def served_files(releases: DataFrame, files: DataFrame, stored: DataFrame, tag:
     j = j.join(cands.alias("c"), (F.col("q.table_name") == F.col("c.table_name"))
                & F.col("q.partition").eqNullSafe(F.col("c.partition")), "left")
     own_good = F.col("o.table_name").isNotNull() & F.col("fallback").isNull()
+    paths = F.when(own_good, F.col("_own_paths")).otherwise(F.col("fb.paths"))
     return j.select(
         F.col("q.table_name").alias("table_name"),
         F.col("q.partition").alias("partition"),
         F.when(own_good, F.lit(tag)).otherwise(F.col("fb.tag")).alias("served_tag"),
         F.when(F.col("o.table_name").isNull(), F.lit("missing")).otherwise(F.col("fallback")).alias("fallback_reason"),
-        F.when(own_good, F.col("_own_path")).otherwise(F.col("fb.path")).alias("path"),
+        paths.alias("paths"),
+        paths[0].alias("path"),
         F.when(own_good, F.col("_own_written")).otherwise(F.col("fb.written_at")).alias("written_at"),
         F.when(own_good, F.lit(target["version"])).otherwise(F.col("fb.version")).alias("version"),
     )
