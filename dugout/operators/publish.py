@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.functions.rows import row_identity
 from dugout.sources.catalog import RELEASE_FILES_DDL
 from dugout.sources.readers import TableLocation, TableStore
 from dugout.sources.specs import GAME_LEVEL, TableSpec, declared_columns
@@ -35,7 +36,7 @@ def fingerprint(df: DataFrame) -> Column:
     which cannot overflow, and which unlike XOR does not cancel duplicates),
     rendered as text.
     """
-    digest = F.xxhash64(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))).cast("decimal(38,0)")
+    digest = row_identity(df).cast("decimal(38,0)")
     return F.concat_ws(":", F.count(F.lit(1)).cast("string"), F.sum(digest).cast("string"))
 
 

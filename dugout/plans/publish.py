@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators import publish as ops
+from dugout.operators.snapshots import ReleaseReader, storage_listing
 from dugout.session import fresh_output_dir
 from dugout.sources import Catalog, folder_store, scan_table
+from dugout.sources.catalog import RELEASES_DDL
 
 PUBLISHED_TABLES = ("plays", "batting", "pitching", "fielding", "team_stats", "game_info", "all_players")
 
@@ -43,3 +45,26 @@ PUBLISH_RELEASE_SQL = "\nUNION ALL\n".join(
     + [f"SELECT '{t}', CAST(NULL AS VARCHAR), count(*), CAST(min(season) AS INTEGER), CAST(max(season) AS INTEGER), "
        f"false FROM {t}" for t in ("game_info", "all_players")]
 )
+
+
+def snapshot_table_read(spark: SparkSession, root: str, table: str = "plays", output: str | None = None) -> DataFrame:
+    """Publish a folder's game tables as a release, then read ``table`` back by date pin.
+
+    The read goes the way any pinned read goes: the catalog of the release,
+    a listing of what storage holds (sizes, checksums, footer schemas), the
+    per-partition choice of the file that serves, and a scan of exactly those
+    files with the declared schema. The rows returned equal the table's rows.
+    """
+    out = output or fresh_output_dir(spark, "snapshot")
+    day = dt.date.today().isoformat()
+    tag = f"gamelevel-{day}"
+    store = folder_store(spark, root)
+    files = ops.publish(spark, {n: scan_table(store, n) for n in ("plays", "game_info")}, out, tag).drop("reused")
+    built = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    releases = spark.createDataFrame([("gamelevel", tag, str(dt.date.today().year), 1, built, False, None, None)],
+                                     RELEASES_DDL)
+    reader = ReleaseReader(spark, Catalog(releases, files, storage_listing(spark, out)), out)
+    return scan_table(reader.store(reader.resolve("gamelevel", day)), table)
+
+
+SNAPSHOT_TABLE_READ_SQL = "SELECT * FROM plays"
