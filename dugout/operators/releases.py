@@ -561,3 +561,28 @@ __all__ = [
     "season_coverage", "served_files", "source_freshness", "storage_inventory", "sync_plan", "table_catalog",
     "table_provenance", "warn_if_not_latest",
 ]
+
+
+def is_stale(last_checked: Column, ttl_seconds: int, now: Any) -> Column:
+    """A source needs a fresh check when it was never checked or ``now >= last_checked + ttl``."""
+    due = last_checked + F.make_interval(secs=F.lit(ttl_seconds))
+    return last_checked.isNull() | (F.lit(now).cast("timestamp") >= due)
+
+
+def retire_releases(releases: DataFrame, files: DataFrame, stored: DataFrame, drop: Iterable[str],
+                    out: str) -> DataFrame:
+    """The explicit second step of retention: retire releases, then hand over the deletion list.
+
+    Writes, under ``out``, a new catalog without the dropped releases
+    (``releases`` and ``release_files``) first, and only then the list of
+    stored objects that no remaining release refers to (``delete``). Nothing
+    is deleted here: the list goes to whoever owns the store. Returns the
+    deletion list as written.
+    """
+    drop = list(drop)
+    plan = retention_plan(releases, files, stored, drop)
+    keep = ~F.col("tag").isin(drop) if drop else F.lit(True)
+    releases.where(keep).write.mode("errorifexists").parquet(f"{out}/releases")
+    files.where(keep).write.mode("errorifexists").parquet(f"{out}/release_files")
+    plan.write.mode("errorifexists").parquet(f"{out}/delete")
+    return files.sparkSession.read.parquet(f"{out}/delete")

@@ -209,3 +209,32 @@ def test_player_clusters_cover_every_profile(spark, small_root):
     assert {r.cluster for r in got} <= set(range(4)) and all(r.distance >= 0 for r in got)
     again = {(r.source, r.player, r.season): r.cluster for r in models.player_clusters(profiles, k=4).collect()}
     assert again == {(r.source, r.player, r.season): r.cluster for r in got}
+
+
+def test_staleness_rule(spark):
+    now = dt.datetime(2030, 1, 2, 12, 0)
+    rows = [(None,), (dt.datetime(2030, 1, 2, 11, 0),), (dt.datetime(2030, 1, 2, 11, 59),)]
+    from dugout.operators.releases import is_stale
+
+    df = spark.createDataFrame(rows, "last_checked timestamp")
+    got = [r[0] for r in df.select(is_stale(F.col("last_checked"), 3600, now)).collect()]
+    assert got == [True, True, False]
+
+
+def test_retirement_writes_catalog_before_deletion_list(spark):
+    from dugout.operators.releases import retire_releases
+
+    t = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    cols = [("gid", "String")]
+    releases = [("s", "s-2025-01-01", "v", 1, t, False, "L", "A"), ("s", "s-2025-02-01", "v", 1, t, False, "L", "A")]
+
+    def f(tag, path):
+        return ("s", tag, "plays", None, path, "aa", "fp", 1, 10, None, None, None, ["gid"], cols, t)
+
+    files = [f("s-2025-01-01", "a"), f("s-2025-01-01", "b"), f("s-2025-02-01", "a"), f("s-2025-02-01", "c")]
+    stored = [(p, 10, "aa", t, cols) for p in ("a", "b", "c", "z")]
+    rel, fil, sto = _catalog(spark, releases, files, stored)
+    out = fresh_output_dir(spark, "test-retire")
+    delete = {(r.path, r.reason) for r in retire_releases(rel, fil, sto, ["s-2025-01-01"], out).collect()}
+    assert delete == {("b", "dropped"), ("z", "orphan")}
+    assert {r.tag for r in spark.read.parquet(f"{out}/releases").collect()} == {"s-2025-02-01"}
