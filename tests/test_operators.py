@@ -7,7 +7,6 @@ import math
 import os
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from dugout.functions.seasons import coverage_runs
