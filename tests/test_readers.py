@@ -205,3 +205,24 @@ def test_scan_table_by_name(store):
 def test_season_pruning_reaches_the_scan(store):
     plan = GameLevel(store).plays(2001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "season" in plan
+
+
+def test_registry_reader_for_a_catalog_declared_table(spark, tmp_path):
+    """Any season-level table reads through its specification once its declared columns are known."""
+    declared = {"teams": [("year_id", "Int32"), ("team_id", "String"), ("lg_id", "String"), ("g", "Int32")],
+                "parks": [("id", "String")]}
+    spark.createDataFrame([(2001, "NYA", "EL", 162), (2001, "BOS", None, 161), (2002, "NYA", "EL", 160)],
+                          "year_id int, team_id string, lg_id string, g int").write.parquet(str(tmp_path / "teams"))
+    spark.createDataFrame([("P1",)], "id string").write.parquet(str(tmp_path / "parks"))
+    store = TableStore.folder(spark, str(tmp_path), {"teams": "teams", "parks": "parks"})
+    sl = SeasonLevel(store, declared)
+    assert sl.teams(2001).count() == 2
+    assert sl.teams([2001, 2002], team_id="NYA").count() == 2
+    # A null league never matches a league filter.
+    assert sl.teams(2001, lg_id="EL").count() == 1
+    assert sl.teams(1990).count() == 0
+    assert sl.parks().count() == 1
+    with pytest.raises(ValueError, match="no season column"):
+        sl.parks(2001)
+    with pytest.raises(ValueError, match="no filter"):
+        sl.teams(2001, player_id="x")
