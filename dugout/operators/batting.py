@@ -203,3 +203,39 @@ def official_view(batting: DataFrame) -> DataFrame:
     )
     return chosen.select("gid", "id", "team", "r.source", *[f"r.{c}" for c in BATTING_COUNTERS], "r.date",
                          "r.gametype", "r.season")
+
+
+def team_season_totals(batting: DataFrame) -> DataFrame:
+    """Batting totals per team and season from box rows: games, players and summed counters."""
+    return batting.groupBy("team", "season").agg(
+        F.count_distinct("gid").alias("games"),
+        F.count_distinct("id").alias("players"),
+        *[int_sum(c).alias(n) for c, n in (("b_pa", "pa"), ("b_ab", "ab"), ("b_r", "r"), ("b_h", "h"), ("b_d", "d"),
+                                           ("b_t", "t"), ("b_hr", "hr"), ("b_rbi", "rbi"), ("b_w", "bb"),
+                                           ("b_k", "k"), ("b_sb", "sb"))],
+    )
+
+
+GAME_LOG_COUNTERS = (("b_pa", "pa"), ("b_ab", "ab"), ("b_h", "h"), ("b_hr", "hr"), ("b_rbi", "rbi"), ("b_w", "bb"),
+                     ("b_k", "k"))
+
+
+def game_log(batting: DataFrame) -> DataFrame:
+    """Game-by-game lines per player with running season totals, in date, number, gid order.
+
+    Rows of one game are summed first (a player listed for two teams in a
+    game, or several lines), so each game is one row; each window is one
+    player-season, bounded by the games of a season.
+    """
+    games = batting.groupBy("id", "season", "gid").agg(
+        F.min("date").alias("date"), F.min("number").alias("number"),
+        *[int_sum(c).alias(n) for c, n in GAME_LOG_COUNTERS],
+    )
+    w = Window.partitionBy("id", "season").orderBy("date", "number", "gid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return games.select(
+        "id", "season", "gid", "date", *[n for _, n in GAME_LOG_COUNTERS],
+        F.row_number().over(Window.partitionBy("id", "season").orderBy("date", "number", "gid")).cast("bigint")
+        .alias("game"),
+        *[F.sum(n).over(w).alias(f"season_{n}") for _, n in GAME_LOG_COUNTERS],
+    )

@@ -242,3 +242,43 @@ SELECT gid, id, team, arg_min_null(stattype, CASE WHEN stattype = 'official' THE
 ) + """
 FROM batting WHERE stattype IN ('value', 'official') GROUP BY gid, id, team
 """
+
+
+def team_season_batting(spark: SparkSession, root: str) -> DataFrame:
+    """Batting totals per team and season from regular-season best-estimate box rows."""
+    return ops.team_season_totals(game_level(spark, root).batting(all_seasons=True))
+
+
+TEAM_SEASON_BATTING_SQL = """
+SELECT team, season, count(DISTINCT gid) AS games, count(DISTINCT id) AS players, """ + ", ".join(
+    f"CAST(coalesce(sum({c}),0) AS BIGINT) AS {n}" for c, n in (
+        ("b_pa", "pa"), ("b_ab", "ab"), ("b_r", "r"), ("b_h", "h"), ("b_d", "d"), ("b_t", "t"), ("b_hr", "hr"),
+        ("b_rbi", "rbi"), ("b_w", "bb"), ("b_k", "k"), ("b_sb", "sb"))) + """
+FROM batting WHERE gametype = 'regular' AND stattype = 'value' GROUP BY team, season
+"""
+
+
+def player_game_log(spark: SparkSession, root: str, player_id: Any = None, seasons: Any = None) -> DataFrame:
+    """One player's game-by-game batting lines with running season totals (default: the busiest batter)."""
+    if player_id is None:
+        player_id = busiest_batter(spark, root)
+    rows = game_level(spark, root).batting(seasons, all_seasons=seasons is None, player_id=player_id)
+    return ops.game_log(rows)
+
+
+PLAYER_GAME_LOG_SQL = """
+WITH pick AS (
+  SELECT id FROM batting WHERE gametype = 'regular' AND stattype = 'value'
+  GROUP BY id ORDER BY count(*) DESC, id LIMIT 1
+), g AS (
+  SELECT id, season, gid, min(date) AS date, min(number) AS number, """ + ", ".join(
+    f"CAST(coalesce(sum({c}),0) AS BIGINT) AS {n}" for c, n in ops.GAME_LOG_COUNTERS) + """
+  FROM batting WHERE gametype = 'regular' AND stattype = 'value' AND id = (SELECT id FROM pick)
+  GROUP BY id, season, gid
+)
+SELECT id, season, gid, date, """ + ", ".join(n for _, n in ops.GAME_LOG_COUNTERS) + """,
+  row_number() OVER (PARTITION BY id, season ORDER BY date, number, gid) AS game, """ + ", ".join(
+    f"CAST(sum({n}) OVER (PARTITION BY id, season ORDER BY date, number, gid ROWS UNBOUNDED PRECEDING) AS BIGINT)"
+    f" AS season_{n}" for _, n in ops.GAME_LOG_COUNTERS) + """
+FROM g
+"""
