@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.filters import int_sum, ratio
+from dugout.functions.rows import distinct_rows
 
 # Counters reported by player_season_total, in report order.
 SEASON_TOTAL_COUNTERS = ("b_pa", "b_ab", "b_r", "b_h", "b_d", "b_t", "b_hr", "b_rbi", "b_w", "b_k", "b_sb")
@@ -134,8 +135,9 @@ def hitting_streaks(batting: DataFrame) -> DataFrame:
     Identical repeated rows count once; games are ordered by date, number and
     gid. Each window is one player-season, a bounded group.
     """
+    used = ["id", "season", "gid", "date", "number", "b_h"]
     games = (
-        batting.distinct()
+        distinct_rows(batting, used)
         .groupBy("id", "season", "gid")
         .agg(F.min("date").alias("date"), F.min("number").alias("number"), int_sum("b_h").alias("hits"))
     )
