@@ -25,7 +25,6 @@ def shared_dir(spark: SparkSession) -> str:
             )
         path = tempfile.mkdtemp(prefix="dugout-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
