@@ -4,9 +4,10 @@ A text's k-mers are its runs of five words, each labelled with its occurrence
 number, so that repeats stay apart. A sketch takes the few k-mers with the
 smallest hashes and keeps them in text order: two texts share it when they
 hold the same k-mers in the same order. Texts that share a sketch form a
-bucket. Members of a bucket are compared with a few centres, never all with
-all; buckets that still hold several classes get new centres until a round
-finds no new link. A link is a pair whose aligned k-mers are 0.8 or more of all their k-mers.
+bucket. Members of a bucket are compared with its centre, never all with all.
+Where a bucket then still holds several classes, its members are dealt anew
+into the far smaller buckets of those that share two sketches, with centres of their own. A link
+is a pair whose aligned k-mers are 0.8 or more of all their k-mers.
 """
 
 from __future__ import annotations
@@ -141,61 +142,68 @@ def connected(links: DataFrame) -> DataFrame:
     Links are redirected to ever smaller neighbours, first from the larger
     ones and then from the smaller, until each component is a star.
     """
-    edges = written(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(),
-                    "links")
-    state = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("node", "root") / 1024)).first()
-    before = state(edges)
-    while True:
+    def contracted(edges: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.min("root").alias("least"))
         larger = both.join(least, "node").where("root > node").select(
             F.col("root").alias("node"), F.least("least", "node").alias("root")).distinct()
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
-        smaller = larger.join(least, "node").select(F.explode(F.array(
+        return larger.join(least, "node").select(F.explode(F.array(
             F.struct("node", F.col("least").alias("root")),
-            F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("e")).select("e.*")
-        edges = written(smaller.where("node <> root").distinct(), "links")
-        after = state(edges)
-        if after == before:
+            F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("e")).select("e.*").where(
+            "node <> root").distinct()
+
+    edges = written(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(),
+                    "links")
+    while True:
+        edges = written(contracted(edges), "links")
+        # A star has no node that is a root too, and one root for each node.
+        ends = edges.select("node").join(edges.select(F.col("root").alias("node")).distinct(), "node", "left_semi")
+        if ends.isEmpty() and edges.groupBy("node").count().where("count > 1").isEmpty():
             return edges
-        before = after
 
 
 def shared_buckets(rows: DataFrame) -> DataFrame:
-    """bucket, key, weight of different texts that share a sketch; weight counts all their companions."""
+    """bucket, key, size, weight of different texts that share a sketch; weight counts all their companions."""
     texts = rows.groupBy("key").agg(F.first("sketches").alias("sketches"))
     members = texts.select("key", F.explode("sketches").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = written(members.join(shared, "bucket"), "buckets")
-    return members.join(members.groupBy("key").agg(F.sum("size").alias("weight")), "key").select(
-        "bucket", "key", "weight")
+    return members.join(members.groupBy("key").agg(F.sum("size").alias("weight")), "key")
+
+
+def centre_pairs(members: DataFrame, order: Column) -> DataFrame:
+    """Each member (key, root) of a bucket with the last member by ``order``, where their roots differ."""
+    centres = members.groupBy("bucket").agg(F.max_by(F.struct("key", "root"), order).alias("centre"))
+    return members.join(centres, "bucket").where("root <> centre.root").select(
+        F.least("key", "centre.key").alias("a"), F.greatest("key", "centre.key").alias("b")).distinct()
 
 
 def text_classes(rows: DataFrame, docs: DataFrame, text_col: str, least: float) -> DataFrame:
-    """key and root of all texts that are linked to another one."""
+    """node (a text's key) and root of all texts that are linked to another one."""
     members = written(shared_buckets(rows), "members")
-    wanted = members.select("key").distinct()
     texts = written(docs.select(text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text")).join(
-        wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "texts")
-    found, roots, turn = None, None, 0
-    while True:
-        # The first centre is the text with the most companions, which edited copies resemble most.
-        dice = lambda n: F.xxhash64("key", "bucket", F.lit(2 * turn + n))
-        first = F.max_by("key", F.struct("weight", "key")) if not turn else F.max_by("key", dice(0))
-        rooted = members.withColumn("root", F.col("key")) if roots is None else members.join(
-            roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-        centres = rooted.groupBy("bucket").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"), first.alias("one"),
-            F.max_by("key", dice(1)).alias("two")).where("low < high")
-        pairs = rooted.join(centres, "bucket").select("key", F.explode(F.array("one", "two")).alias("centre")).where(
-            "key <> centre").select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct()
-        if found is not None:
-            pairs = pairs.join(found, ["a", "b"], "left_anti")
-        fresh = written(similarities(pairs, texts, least), "similarities")
-        found = fresh if found is None else found.unionByName(fresh)
-        if fresh.where(F.col("similarity") >= least).isEmpty():
-            return roots if roots is not None else fresh.select(F.col("a").alias("node"), F.col("a").alias("root")).limit(0)
-        roots, turn = connected(found.where(F.col("similarity") >= least)), turn + 1
+        members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "texts")
+
+    # The first centre is the text with the most companions, which edited copies resemble most.
+    alone = members.withColumn("root", F.col("key"))
+    found = written(similarities(centre_pairs(alone, F.struct("weight", "key")), texts, least), "similarities")
+    links = found.where(F.col("similarity") >= least).select("a", "b")
+    roots = connected(links)
+
+    # In buckets of two the only pair has been compared.
+    rooted = members.where("size > 2").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn(
+        "root", F.coalesce("root", "key"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    held = rooted.join(mixed, "bucket", "left_semi").groupBy("key", "root").agg(
+        F.sort_array(F.collect_set("bucket")).alias("held"))
+    both = F.flatten(F.transform("held", lambda x, i: F.transform(
+        F.slice("held", i + 2, F.size("held")), lambda y: F.xxhash64(x, y))))
+    smaller = written(held.select("key", "root", F.explode(both).alias("bucket")), "smaller-buckets")
+    pairs = centre_pairs(smaller, F.xxhash64("key", "bucket")).join(found, ["a", "b"], "left_anti")
+    more = written(similarities(pairs, texts, least), "similarities").where(F.col("similarity") >= least).select("a", "b")
+    return roots if more.isEmpty() else connected(
+        more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8,
