@@ -22,34 +22,59 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 #: White space to Python that the tokenizers keep as characters.
-KEPT_SPACES = re.compile("[\x1c-\x1f]")
+KEPT_SPACES = "\x1c\x1d\x1e\x1f"
+#: Words that lower-casing and splitting at punctuation leave in one or two parts.
+SIMPLE_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long")
 
 
+def byte_letters() -> dict[int, str]:
+    """The letters that byte-level vocabularies write bytes as: printable ones as they are, the others from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class WordIds(dict):
     """Token ids, as little-endian 32-bit bytes, of the words between white space.
 
     For tokenizers that never join text across white space. Words recur, so
-    each is tokenized once; the store starts anew after ``most`` words.
+    each is tokenized once; the store starts anew after ``most`` words. Simple
+    words go straight to the vocabulary's merges, if the tokenizer is seen to treat them so.
     """
 
-    def __init__(self, path: str, most: int = 400_000) -> None:
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
+    def __init__(self, path: str, most: int = 600_000) -> None:
+        self.tokenizer, self.most, self.letters = Tokenizer.from_file(path), most, byte_letters()
+        self.merge = self.tokenizer.model.tokenize
+        self.parts: dict[str, bytes] = {}
+        sample = "Größe, À ÿçÖ!? Word Éa; Íà: Øb."
+        self.direct = all(self.simple(*SIMPLE_WORD.fullmatch(w).groups()) == self.encode(w) for w in sample.split())
 
     def encode(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def part(self, part: str) -> bytes:
+        if (ids := self.parts.get(part)) is None:
+            written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            ids = self.parts[part] = b"".join(t.id.to_bytes(4, "little") for t in self.merge(written))
+        return ids
+
+    def simple(self, letters: str, marks: str) -> bytes:
+        return self.part(letters.lower()) + (self.part(marks) if marks else b"")
+
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        simple = self.direct and SIMPLE_WORD.fullmatch(word)
+        ids = self.simple(*simple.groups()) if simple else self.encode(word)
+        if len(self) >= self.most:
+            self.clear()
+            self.parts.clear()
         if len(word) <= 40:
-            if len(self) >= self.most:
-                self.clear()
             self[word] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
-        if KEPT_SPACES.search(text):
+        if any(c in text for c in KEPT_SPACES):
             return self.encode(text)
         return b"".join(map(self.__getitem__, text.split()))
 
