@@ -98,7 +98,7 @@ def mix_sources(docs: DataFrame, keep: list[str], id_col: str = "doc_id", text_c
     # At most ``blocks`` rows a source and epoch are ordered here.
     before = F.expr("sum(block_tokens) OVER (PARTITION BY source_key, epoch ORDER BY xxhash64(block, epoch), block) "
                     "- block_tokens")
-    start = F.col("epoch") + F.coalesce(F.col("before") / F.col("tokens"), F.lit(0.0))
+    start = F.col("epoch") + F.coalesce(F.try_divide("before", "tokens"), F.lit(0.0))
     plan = drawn.withColumn("before", before).select(
         "source_key", "block", "weight", "epoch", start.alias("start"), "epochs",
         (F.col("block_tokens") / F.greatest("tokens", F.lit(1))).alias("span")).where("start < epochs")
