@@ -37,9 +37,6 @@ GAME_TYPES = (
 # Fielding position names and their scoring numbers.
 POSITIONS = {"P": 1, "C": 2, "1B": 3, "2B": 4, "3B": 5, "SS": 6, "LF": 7, "CF": 8, "RF": 9}
 
-# Long literal lists are turned into a semi join instead of an IN list.
-IN_LIST_LIMIT = 2000
-
 
 class _Default:
     """Marker for an argument the caller left out (distinct from ``None``)."""
@@ -94,14 +91,7 @@ def membership(df: DataFrame, column: str, values: Any) -> DataFrame:
     vals = as_values(values)
     if vals is None:
         return df
-    dtype = column_type(df, column)
-    if len(vals) > IN_LIST_LIMIT:
-        # A very long list becomes a small relation joined by key, so the plan
-        # does not carry thousands of literals through every filter.
-        spark = df.sparkSession
-        keys = spark.createDataFrame([(v,) for v in set(_coerce(vals, dtype))], [column])
-        return df.join(F.broadcast(keys), on=column, how="left_semi")
-    return df.where(isin(column, vals, dtype))
+    return df.where(isin(column, vals, column_type(df, column)))
 
 
 def either_side(df: DataFrame, columns: tuple[str, str], values: Any) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from numbers import Integral
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,8 +32,9 @@ def season_keys(seasons: Any) -> list[int] | None:
             if not text.lstrip("-").isdigit():
                 raise ValueError(f"season {s!r} is not a year")
             s = int(text)
-        if not isinstance(s, int):
+        if not isinstance(s, Integral):
             raise TypeError(f"season {s!r} must be an integer or integer text")
+        s = int(s)
         if s not in out:
             out.append(s)
     return out

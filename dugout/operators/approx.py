@@ -1,7 +1,7 @@
 """Fast approximate summaries for dashboards: distinct counts, quantiles, frequent events.
 
-All are single-pass aggregations with fixed-size partial states (sketches),
-merged on the reduce side, so a season holding a large share of all rows
+All aggregate into small partial states (sketches, or counts per value) that
+are merged on the reduce side, so a season holding a large share of all rows
 costs no more memory than any other.
 """
 
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 # Relative standard deviation of the distinct-count sketch; the error stays
 # well inside 2% of the exact count.
 DISTINCT_RSD = 0.005
-# Rank accuracy of the quantile sketch: rank error at most 1/QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
 
 
 def distinct_batters(plays: DataFrame) -> DataFrame:
@@ -26,12 +24,18 @@ def distinct_batters(plays: DataFrame) -> DataFrame:
 
 
 def game_length_quantiles(games: DataFrame) -> DataFrame:
-    """Approximate median and 90th percentile of recorded game minutes per season."""
-    timed = games.where(F.col("timeofgame").isNotNull())
-    q = F.percentile_approx(F.col("timeofgame").cast("int"), [0.5, 0.9], QUANTILE_ACCURACY)
-    return timed.groupBy("season").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "season", "n", F.col("q")[0].cast("int").alias("median"), F.col("q")[1].cast("int").alias("p90")
-    )
+    """Median and 90th percentile of recorded game minutes per season: the value whose rank lies nearest.
+
+    Games are counted per minute value first, so what is ordered is bounded by the length of a game.
+    """
+    minutes = games.where(F.col("timeofgame").isNotNull()).groupBy(
+        "season", F.col("timeofgame").cast("int").alias("minutes")).agg(F.count(F.lit(1)).alias("games"))
+    ranked = minutes.select(
+        "season", "minutes", "games", F.expr("sum(games) OVER (PARTITION BY season ORDER BY minutes)").alias("last"),
+        F.expr("sum(games) OVER (PARTITION BY season)").alias("n"))
+    off = lambda q: F.greatest(F.lit(0.0), (F.col("last") - F.col("games") + 1) / F.col("n") - q, q - F.col("last") / F.col("n"))
+    nearest = lambda q: F.min_by("minutes", F.struct(off(q), "minutes"))
+    return ranked.groupBy("season").agg(F.sum("games").alias("n"), nearest(0.5).alias("median"), nearest(0.9).alias("p90"))
 
 
 def frequent_events(plays: DataFrame, threshold: float = 0.01) -> DataFrame:

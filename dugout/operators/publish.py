@@ -26,7 +26,8 @@ from dugout.sources.readers import TableLocation, TableStore
 from dugout.sources.specs import GAME_LEVEL, TableSpec, declared_columns
 
 PARTITION_DIR = "partition"
-MAX_RECORDS_PER_FILE = 5_000_000
+#: A season is spread over as many files as it has this many rows.
+ROWS_PER_FILE = 5_000_000
 
 
 def fingerprint(df: DataFrame) -> Column:
@@ -55,14 +56,26 @@ def partition_stats(spec: TableSpec, df: DataFrame) -> DataFrame:
 
 
 def _file_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every Parquet file under ``folder`` with size and SHA-256, hashed on the executors."""
+    """Every Parquet file under ``folder`` with size, rows and SHA-256, hashed on the executors."""
+    name = lambda path: F.regexp_extract(path, "[^/]+/[^/]+$", 0)
+    rows = spark.read.parquet(folder).groupBy(name(F.col("_metadata.file_path")).alias("_name")).agg(
+        F.count(F.lit(1)).alias("_rows"))
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
         .load(folder)
     )
-    return files.select(F.col("path"), F.col("length").alias("bytes"), F.sha2(F.col("content"), 256).alias("sha256"))
+    hashed = files.select(F.col("path"), F.col("length").alias("bytes"), F.sha2(F.col("content"), 256).alias("sha256"))
+    return hashed.withColumn("_name", name(F.col("path"))).join(rows, "_name", "left").select(
+        "path", "bytes", "sha256", F.coalesce("_rows", F.lit(0)).alias("rows"))
+
+
+def _spread(df: DataFrame, spec: TableSpec, rows: dict[str, int]) -> DataFrame:
+    """``df`` dealt so that each season fills as few files as its ``rows`` ask for (one entry a season)."""
+    files = F.create_map(*[F.lit(x) for season, n in rows.items() for x in (season, 1 + n // ROWS_PER_FILE)])
+    slot = F.pmod(F.xxhash64(*spec.primary_key), F.try_element_at(files, F.col(PARTITION_DIR)))
+    return df.repartition(PARTITION_DIR, slot).sortWithinPartitions(PARTITION_DIR)
 
 
 def publish(
@@ -90,24 +103,23 @@ def publish(
         if previous is not None:
             prev = previous.where(F.col("table_name") == name).select(
                 F.col("partition").alias("_pp"), F.col("fingerprint").alias("_pf"), F.col("path").alias("_ppath"),
-                F.col("sha256").alias("_psha"), F.col("bytes").alias("_pbytes"),
+                F.col("sha256").alias("_psha"), F.col("bytes").alias("_pbytes"), F.col("rows").alias("_prows"),
             )
             stats = stats.join(prev, stats["partition"].eqNullSafe(prev["_pp"]) & (stats["fingerprint"] == prev["_pf"]),
                                "left")
         else:
             stats = stats.select("*", *[F.lit(None).cast(t).alias(c) for c, t in (
-                ("_pp", "string"), ("_pf", "string"), ("_ppath", "string"), ("_psha", "string"), ("_pbytes", "bigint"))])
+                ("_pp", "string"), ("_pf", "string"), ("_ppath", "string"), ("_psha", "string"), ("_pbytes", "bigint"), ("_prows", "bigint"))])
         # Per-partition statistics: one row per season, kept for the catalog rows below.
         stats = stats.persist()
-        changed = [r["partition"] for r in stats.where(F.col("_ppath").isNull()).select("partition").distinct().collect()]
+        changed = {r["partition"]: r["rows"] for r in stats.where(F.col("_ppath").isNull()).select("partition", "rows").collect()}
         target = f"{out}/{tag}/{name}"
         if spec.partitioned:
             todo = df.where(F.col(spec.season_column).cast("string").isin([p for p in changed if p is not None]))
             if changed:
-                (todo.withColumn(PARTITION_DIR, F.col(spec.season_column).cast("string"))
-                 .sortWithinPartitions(PARTITION_DIR)
+                (_spread(todo.withColumn(PARTITION_DIR, F.col(spec.season_column).cast("string")), spec,
+                         {season: n for season, n in changed.items() if season is not None})
                  .write.mode("errorifexists")
-                 .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
                  .partitionBy(PARTITION_DIR)
                  .parquet(target))
         elif changed:
@@ -119,13 +131,13 @@ def publish(
             part_of = (F.regexp_extract(F.col("path"), rf"/{PARTITION_DIR}=([^/]+)/", 1) if spec.partitioned
                        else F.lit(None).cast("string"))
             listing = listing.withColumn("_lp", F.nullif(part_of, F.lit("")))
-            new_rows = stats.where(F.col("_ppath").isNull()).join(
+            new_rows = stats.where(F.col("_ppath").isNull()).drop("rows").join(
                 listing, stats["partition"].eqNullSafe(listing["_lp"]), "inner"
             ).select("table_name", "partition", "path", "sha256", "bytes", "rows", "min_year", "max_year",
                      "fingerprint", F.lit(False).alias("reused"))
         reused_rows = stats.where(F.col("_ppath").isNotNull()).select(
             "table_name", "partition", F.col("_ppath").alias("path"), F.col("_psha").alias("sha256"),
-            F.col("_pbytes").alias("bytes"), "rows", "min_year", "max_year", "fingerprint", F.lit(True).alias("reused"))
+            F.col("_pbytes").alias("bytes"), F.col("_prows").alias("rows"), "min_year", "max_year", "fingerprint", F.lit(True).alias("reused"))
         rows = reused_rows if new_rows is None else new_rows.unionByName(reused_rows)
         columns = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t in declared_columns(spec)])
         written_parts.append(rows.select(
@@ -144,7 +156,7 @@ def publish(
 def publish_summary(catalog: DataFrame) -> DataFrame:
     """One row per written table and partition: rows, year range, and whether an earlier file was reused."""
     return catalog.groupBy("table_name", "partition").agg(
-        F.first("rows").alias("rows"), F.first("min_year").alias("min_year"), F.first("max_year").alias("max_year"),
+        F.sum("rows").alias("rows"), F.first("min_year").alias("min_year"), F.first("max_year").alias("max_year"),
         F.bool_and("reused").alias("reused"),
     )
 
@@ -184,13 +196,13 @@ def replace_season(
     spec = specs[table]
     rows = incoming.select(*spec.columns).where(F.col(spec.season_column) == season)
     target = f"{out}/{tag}/{table}"
-    (rows.withColumn(PARTITION_DIR, F.col(spec.season_column).cast("string"))
+    (_spread(rows.withColumn(PARTITION_DIR, F.col(spec.season_column).cast("string")), spec, {str(season): rows.count()})
      .write.mode("errorifexists").partitionBy(PARTITION_DIR).parquet(target))
     stats = partition_stats(spec, rows)
     listing = _file_listing(spark, target).withColumn(
         "_lp", F.regexp_extract(F.col("path"), rf"/{PARTITION_DIR}=([^/]+)/", 1))
     now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    new_rows = stats.join(listing, stats["partition"] == listing["_lp"], "inner").select(
+    new_rows = stats.drop("rows").join(listing, stats["partition"] == listing["_lp"], "inner").select(
         F.lit(source).alias("source"), F.lit(tag).alias("tag"), "table_name", "partition", "path", "sha256",
         "fingerprint", "rows", "bytes", "min_year", "max_year", F.lit(spec.season_column).alias("season_column"),
         F.array(*[F.lit(k) for k in spec.primary_key]).alias("primary_key"),

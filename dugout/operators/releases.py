@@ -127,7 +127,9 @@ def file_status(files: DataFrame, stored: DataFrame) -> DataFrame:
         F.when(F.col("_sp").isNull(), "missing")
         .when(F.col("_ss").isNull() | (F.lower(F.col("_ss")) != F.lower(F.col("sha256")))
               | (F.col("_sb") != F.col("bytes")), "corrupt")
-        .when(F.col("_sc").isNull() | (_col_set(F.col("_sc")) != _col_set(F.col("columns"))), "schema")
+        # Most lists are equal as they stand; only the others are sorted.
+        .when(F.col("_sc").isNull() | F.when(F.col("_sc") == F.col("columns"), False).otherwise(
+            _col_set(F.col("_sc")) != _col_set(F.col("columns"))), "schema")
     )
     return j.select(*files.columns, reason.alias("reason"))
 
@@ -262,9 +264,12 @@ def served_files(releases: DataFrame, files: DataFrame, stored: DataFrame, tag:
 
 def _warn_fallbacks(served: DataFrame, what: str, label: Column, strict: bool) -> None:
     # Bounded: one short name per requested table or partition.
-    fell = sorted(r[0] for r in served.where(F.col("fallback_reason").isNotNull()).select(label).collect())
-    if fell:
-        warn_or_raise(f"serving older copies of {what}: {', '.join(fell)}", strict=strict)
+    rows = served.where(F.col("fallback_reason").isNotNull()).select(label, F.col("served_tag").isNull()).collect()
+    fell, lost = (sorted(r[0] for r in rows if r[1] == unserved) for unserved in (False, True))
+    said = [f"serving older copies of {what}: {', '.join(fell)}"] * bool(fell)
+    said += [f"no release has a good copy of {what}: {', '.join(lost)}"] * bool(lost)
+    if said:
+        warn_or_raise("; ".join(said), strict=strict)
 
 
 def last_good_tables(releases: DataFrame, files: DataFrame, stored: DataFrame, tag: str, *, strict: bool = False,
@@ -459,9 +464,12 @@ def source_freshness(releases: DataFrame, files: DataFrame, stored: DataFrame) -
 
 def release_diff(files: DataFrame, old_tag: str, new_tag: str) -> DataFrame:
     """Tables and partitions added, removed, changed or unchanged between two releases, with row deltas."""
-    cols = ["table_name", "partition", "fingerprint", "rows", "path"]
-    a = files.where(F.col("tag") == old_tag).select(*cols).alias("a")
-    b = files.where(F.col("tag") == new_tag).select(*cols).alias("b")
+    # A partition may be several files.
+    parts = files.groupBy("tag", "table_name", "partition").agg(
+        F.array_sort(F.collect_set("fingerprint")).alias("fingerprint"), F.sum("rows").alias("rows"),
+        F.array_sort(F.collect_set("path")).alias("path"))
+    a = parts.where(F.col("tag") == old_tag).alias("a")
+    b = parts.where(F.col("tag") == new_tag).alias("b")
     j = a.join(b, (F.col("a.table_name") == F.col("b.table_name"))
                & F.col("a.partition").eqNullSafe(F.col("b.partition")), "full_outer")
     in_a, in_b = F.col("a.table_name").isNotNull(), F.col("b.table_name").isNotNull()
@@ -509,7 +517,7 @@ def sync_plan(files: DataFrame, stored: DataFrame, tag: str, tables: Any = None,
                 texts.append(str(v).strip())
         published = {r[0].strip() for r in t.where(F.col("partition").isNotNull()).select("partition").distinct().collect()}
         bad = [s for s in texts if s not in published]
-        if bad:
+        if bad and published:
             raise DataNotAvailableError(
                 f"release {tag!r} does not publish season(s) {', '.join(bad)}; published: {describe_runs(published)}"
             )

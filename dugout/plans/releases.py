@@ -87,9 +87,13 @@ SELECT source, tag, version, schema_version, strftime(built_at AT TIME ZONE 'UTC
 """
 
 
-def resolve_latest_snapshot(spark: SparkSession, root: str, supported: Any = (1,)) -> DataFrame:
-    """Per source, the release a plain read serves and whether it is also the newest one."""
+def resolve_latest_snapshot(spark: SparkSession, root: str, supported: Any = (1,), strict: bool = False) -> DataFrame:
+    """Per source, the release a plain read serves and whether it is also the newest one.
+
+    Warns where it isn't; with ``strict`` that is an error.
+    """
     resolved = ops.resolve_latest(_catalog(spark, root).releases, supported)
+    ops.warn_if_not_latest(resolved, strict=strict)
     return resolved
 
 

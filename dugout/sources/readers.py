@@ -37,10 +37,11 @@ from dugout.sources.specs import GAME_LEVEL, SEASON_LEVEL, TableSpec, ddl_from_c
 
 @dataclass
 class TableLocation:
-    """Where one table's data lives."""
+    """Where one table's data lives, and which of its seasons have no good copy anywhere."""
 
     paths: list[str] = field(default_factory=list)
     partitions: dict[str, list[str]] | None = None
+    lost: list[str] = field(default_factory=list)
 
 
 class TableStore:
@@ -66,6 +67,9 @@ class TableStore:
         """Read a table with ``schema``; with a season map, open only ``seasons``."""
         loc = self.location(name)
         reader = self.spark.read.schema(schema)
+        lost = [k for k in loc.lost if seasons is None or k.strip() in {str(s) for s in seasons}]
+        if lost:
+            raise DataNotAvailableError(f"table {name!r}: no release has a good copy of season(s) {describe_runs(lost)}")
         if loc.partitions is not None:
             if seasons is None:
                 keys = list(loc.partitions)
@@ -84,7 +88,8 @@ class TableStore:
             return self._seasons[name]
         loc = self.location(name)
         if loc.partitions is not None:
-            found = sorted({int(k) for k in loc.partitions})
+            # Lost seasons count as present, so that reading one says why it can't be served.
+            found = sorted({int(k) for k in [*loc.partitions, *loc.lost]})
         else:
             df = self.scan(name, schema).select(season_column).where(F.col(season_column).isNotNull()).distinct()
             # Bounded: one small integer per season.

@@ -79,8 +79,9 @@ def test_approx_summaries_within_bounds(spark, mid_root):
         assert r.n == n
         for q, v in ((0.5, r.median), (0.9, r.p90)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
-            # Within 1% in rank, widened by one rank: with few games no rank may lie within 1%.
-            assert ranks and any(abs(k / n - q) <= 0.01 + 1 / n for k in range(ranks[0], ranks[-1] + 1))
+            # Within 1% in rank, or with few games as near as any rank lies.
+            nearest = min(abs(k / n - q) for k in range(1, n + 1))
+            assert ranks and min(abs(k / n - q) for k in ranks) <= max(0.01, nearest + 1e-9)
 
     counts = Counter((r.season, r.event) for r in plays.select("season", "event").collect())
     n_season = Counter(r.season for r in plays.select("season").collect())
