@@ -154,15 +154,17 @@ def checksum_audit(files: DataFrame, stored: DataFrame, tags: Iterable[str] | No
 def schema_audit(files: DataFrame, stored: DataFrame) -> DataFrame:
     """Missing, extra and retyped columns of each stored file against its declared schemas."""
     present = stored.select(F.col("path"), F.col("columns").alias("_sc"))
-    declared_rows = files.select("path", "columns").join(present.select("path"), "path", "left_semi")
-    declared = declared_rows.select("path", F.inline("columns")).select(
-        "path", F.col("name").alias("column_name"), F.col("type").alias("declared_type")
+    # Releases may declare different columns for one file: each declared set is compared on its own.
+    declared_rows = files.select("path", "columns", F.xxhash64(_col_set(F.col("columns"))).alias("_set")).dropDuplicates(
+        ["path", "_set"]).join(present.select("path"), "path", "left_semi")
+    declared = declared_rows.select("path", "_set", F.inline("columns")).select(
+        "path", "_set", F.col("name").alias("column_name"), F.col("type").alias("declared_type")
     ).distinct()
-    readable = present.where(F.col("_sc").isNotNull()).join(declared_rows.select("path").distinct(), "path", "left_semi")
-    found = readable.select("path", F.inline("_sc")).select(
-        "path", F.col("name").alias("column_name"), F.col("type").alias("stored_type")
+    readable = present.where(F.col("_sc").isNotNull()).join(declared_rows.select("path", "_set"), "path")
+    found = readable.select("path", "_set", F.inline("_sc")).select(
+        "path", "_set", F.col("name").alias("column_name"), F.col("type").alias("stored_type")
     ).distinct()
-    j = declared.join(found, ["path", "column_name"], "full_outer")
+    j = declared.join(found, ["path", "_set", "column_name"], "full_outer")
     j = j.join(readable.select("path"), "path", "left_semi")
     kind = (
         F.when(F.col("stored_type").isNull(), "missing")
@@ -171,7 +173,7 @@ def schema_audit(files: DataFrame, stored: DataFrame) -> DataFrame:
     )
     findings = j.select("path", "column_name", kind.alias("kind"), "declared_type", "stored_type").where(
         F.col("kind").isNotNull()
-    )
+    ).distinct()
     unreadable = present.where(F.col("_sc").isNull()).join(declared_rows.select("path").distinct(), "path", "left_semi")
     unreadable = unreadable.select(
         "path", F.lit(None).cast("string").alias("column_name"), F.lit("unreadable").alias("kind"),

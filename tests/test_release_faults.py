@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dugout.errors import DataNotAvailableError
 from dugout.functions.seasons import season_keys
 from dugout.operators import publish as publishing
-from dugout.operators.releases import release_diff
+from dugout.operators.releases import release_diff, schema_audit
 from dugout.operators.snapshots import ReleaseReader, storage_listing
 from dugout.session import fresh_output_dir
 from dugout.sources import Catalog, folder_store, game_level, scan_table
@@ -55,3 +55,10 @@ def test_files_of_a_season_hold_their_own_rows_and_lost_seasons_raise(spark, sma
             reader.plays(**request)
     other = files.orderBy(F.desc("partition")).first()["partition"]
     assert reader.plays([int(other)], game_type=None).count() == plays.where(F.col("season") == int(other)).count()
+
+
+def test_schema_audit_compares_each_declared_set(spark):
+    columns = "columns array<struct<name:string,type:string>>"
+    files = spark.createDataFrame([("f", [("a", "int")]), ("f", [("a", "int"), ("b", "int")])], f"path string, {columns}")
+    stored = spark.createDataFrame([("f", [("a", "int"), ("b", "int")])], f"path string, {columns}")
+    assert [(r.column_name, r.kind) for r in schema_audit(files, stored).collect()] == [("b", "extra")]
