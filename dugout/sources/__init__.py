@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from dugout.sources.catalog import Catalog
-from dugout.sources.readers import GameLevel, SeasonLevel, TableLocation, TableStore, scan_table
+from dugout.sources.readers import SCAN_TABLES, GameLevel, SeasonLevel, TableLocation, TableStore, scan_table
 from dugout.sources.specs import GAME_LEVEL, SEASON_LEVEL, TableSpec, game_spec, season_spec
 
-# Table name -> Parquet file in a folder of tables. The season-level batting
-# table is stored as ``season_batting`` beside the game-level ``batting``.
-FOLDER_FILES = {
-    **{name: f"{name}.parquet" for name in GAME_LEVEL},
-    "people": "people.parquet",
-    "season_batting": "season_batting.parquet",
-}
+# Table name -> Parquet file in a folder of tables. Season-level tables are
+# stored as ``season_<name>`` beside the game-level ones.
+FOLDER_FILES = {name: f"{name}.parquet" for name in SCAN_TABLES}
+SEASON_FILES = {name: f"{name if name == 'people' else f'season_{name}'}.parquet" for name in SEASON_LEVEL}
 
 
 def folder_store(spark: SparkSession, root: str) -> TableStore:
@@ -28,10 +25,8 @@ def game_level(spark: SparkSession, root: str) -> GameLevel:
 
 
 def season_level(spark: SparkSession, root: str) -> SeasonLevel:
-    """Season-level readers over a folder of tables (batting, people)."""
-    root = root.rstrip("/")
-    store = TableStore.folder(spark, root, {"batting": "season_batting.parquet", "people": "people.parquet"})
-    return SeasonLevel(store)
+    """Season-level readers over a folder of tables."""
+    return SeasonLevel(TableStore.folder(spark, root, SEASON_FILES))
 
 
 __all__ = [

@@ -82,6 +82,12 @@ class TableStore:
             return reader.parquet(*paths)
         return reader.parquet(*loc.paths)
 
+    def stored_schema(self, name: str) -> StructType:
+        """The schema found in the table's files, for tables whose columns nothing declares."""
+        loc = self.location(name)
+        paths = loc.paths or next(iter((loc.partitions or {}).values()))
+        return self.spark.read.parquet(*paths[:1]).schema
+
     def seasons_present(self, name: str, season_column: str, schema: StructType) -> list[int]:
         """Seasons that have rows, from the season map or a pruned distinct scan."""
         if name in self._seasons:
@@ -224,8 +230,9 @@ class SeasonLevel:
 
     Each reader is the same operation: scan, season filter on the table's own
     season column, then optional id filters; there are no default filters.
-    Tables without a fixed schema take their declared columns from the catalog
-    (``declared``: table name -> list of (name, catalog type)).
+    A table has the columns that the catalog declares (``declared``: table name
+    -> list of (name, catalog type)), else its fixed schema, else the columns of
+    its files.
     """
 
     def __init__(self, store: TableStore, declared: dict[str, list[tuple[str, str]]] | None = None):
@@ -234,11 +241,11 @@ class SeasonLevel:
 
     def schema(self, name: str) -> StructType:
         spec = season_spec(name)
-        if spec.ddl is not None:
-            return spec.schema
         if name in self.declared:
             return StructType.fromDDL(ddl_from_columns(self.declared[name]))
-        raise ValueError(f"no declared columns for season-level table {name!r}")
+        if spec.ddl is not None:
+            return spec.schema
+        return self.store.stored_schema(name)
 
     def read(self, name: str, seasons: Any = None, **filters: Any) -> DataFrame:
         spec = season_spec(name)
@@ -275,10 +282,10 @@ class SeasonLevel:
         return self.read("people", None, player_id=player_id, **rest)
 
 
-# Names accepted by scan_table: game-level tables plus the season-level
-# batting table (as ``season_batting``) and people.
-SCAN_NAMES = ("plays", "batting", "pitching", "fielding", "team_stats", "game_info", "all_players", "people",
-              "season_batting")
+# Names accepted by scan_table, with their specifications: the game-level
+# tables, people, and the other season-level tables as ``season_<name>``.
+SCAN_TABLES = {**GAME_LEVEL, **{name if name == "people" else f"season_{name}": spec
+                                for name, spec in SEASON_LEVEL.items()}}
 
 
 def scan_table(store: TableStore, name: str, seasons: Any = None, *, all_seasons: bool = False) -> DataFrame:
@@ -289,17 +296,12 @@ def scan_table(store: TableStore, name: str, seasons: Any = None, *, all_seasons
     with no rows is an error for partitioned game tables and yields no rows for
     whole-file tables.
     """
-    if name not in SCAN_NAMES:
-        raise ValueError(f"unknown table {name!r}; valid tables: {', '.join(SCAN_NAMES)}")
+    if name not in SCAN_TABLES:
+        raise ValueError(f"unknown table {name!r}; valid tables: {', '.join(SCAN_TABLES)}")
     if seasons is not None and all_seasons:
         raise ValueError("give either seasons or all_seasons=True, not both")
     keys = season_keys(seasons)
-    if name in GAME_LEVEL:
-        spec = GAME_LEVEL[name]
-    elif name == "people":
-        spec = SEASON_LEVEL["people"]
-    else:
-        spec = SEASON_LEVEL["batting"]
+    spec = SCAN_TABLES[name]
     if keys is not None and spec.season_column is None:
         raise ValueError(f"table {name!r} has no season column, so it takes no seasons argument")
     if spec.partitioned and keys:
@@ -309,7 +311,8 @@ def scan_table(store: TableStore, name: str, seasons: Any = None, *, all_seasons
             raise DataNotAvailableError(
                 f"{name}: season(s) {missing} not published; available: {describe_runs(present) or 'none'}"
             )
-    df = store.scan(name, spec.schema, keys if spec.partitioned else None)
+    schema = store.stored_schema(name) if spec.ddl is None else spec.schema
+    df = store.scan(name, schema, keys if spec.partitioned else None)
     if keys is not None:
         df = df.where(F.col(spec.season_column).isin(keys)) if keys else df.where(F.lit(False))
     return df

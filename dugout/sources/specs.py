@@ -177,6 +177,15 @@ h int, x2b int, x3b int, hr int, rbi int, sb int, cs int, bb int, so int, ibb in
 sh int, sf int, gidp int
 """)
 
+SEASON_TEAMS_DDL = _ddl("""
+year_id int, lg_id string, team_id string, franch_id string, name string, park string, g int, w int,
+l int, r int, ra int, attendance int, lg_win string, ws_win string
+""")
+
+SEASON_SALARIES_DDL = _ddl("""
+year_id int, team_id string, lg_id string, player_id string, salary int
+""")
+
 _BOX = dict(partitioned=True, has_game_type=True, has_stattype=True)
 
 GAME_LEVEL: dict[str, TableSpec] = {
@@ -245,10 +254,10 @@ SEASON_LEVEL: dict[str, TableSpec] = {
         _seasonal("people", "player_id", season=None, ddl=PEOPLE_DDL, **_P),
         _seasonal("pitching", "player_id, year_id, stint", **_PTL),
         _seasonal("pitching_post", "player_id, year_id, round", **_PTL),
-        _seasonal("salaries", "year_id, team_id, player_id", **_PTL),
+        _seasonal("salaries", "year_id, team_id, player_id", ddl=SEASON_SALARIES_DDL, **_PTL),
         _seasonal("schools", "school_id", season=None),
         _seasonal("series_post", "year_id, round"),
-        _seasonal("teams", "year_id, team_id", **_TL),
+        _seasonal("teams", "year_id, team_id", ddl=SEASON_TEAMS_DDL, **_TL),
         _seasonal("teams_franchises", "franch_id", season=None),
         _seasonal("teams_half", "year_id, team_id, half", **_TL),
     ]
