@@ -6,8 +6,9 @@ season; whole-file tables as a single file. Every file's checksum and size
 are recorded, along with a content fingerprint per partition that depends on
 neither row order nor file layout. Unchanged partitions are not rewritten:
 the new release points at the earlier file. The catalog entry is written
-last, after every data file exists, so a reader that resolves a release
-through its catalog sees either the old or the new release, never a mix.
+last, after every data file exists, and the release's own row after that, so
+a reader that resolves a release through :func:`published_catalog` sees either
+the old or the new release, never a mix.
 Nothing is ever deleted here; unreferenced files are left to the retention
 plan.
 """
@@ -21,7 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.rows import row_identity
-from dugout.sources.catalog import RELEASE_FILES_DDL
+from dugout.operators.releases import SUPPORTED_SCHEMAS
+from dugout.operators.snapshots import storage_listing
+from dugout.sources.catalog import RELEASE_FILES_DDL, RELEASES_DDL, Catalog
 from dugout.sources.readers import TableLocation, TableStore
 from dugout.sources.specs import GAME_LEVEL, TableSpec, declared_columns
 
@@ -87,12 +90,14 @@ def publish(
     source: str = "gamelevel",
     previous: DataFrame | None = None,
     specs: dict[str, TableSpec] = GAME_LEVEL,
+    version: str | None = None,
 ) -> DataFrame:
     """Write ``tables`` as release ``tag`` under ``out`` and return its catalog rows.
 
     ``previous`` holds catalog rows (``release_files`` shape) of the earlier
     release to reuse unchanged partitions from. The catalog of the new release
     is written to ``out/_catalog/<tag>`` after all data files, and returned.
+    ``version`` is the version of the data upstream (default: the tag).
     """
     now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     written_parts = []
@@ -148,11 +153,28 @@ def publish(
             columns.alias("columns"), F.lit(now).cast("timestamp").alias("written_at"), "reused",
         ))
     catalog = reduce(lambda a, b: a.unionByName(b), written_parts)
-    # The catalog entry is written last, after every data file exists.
-    catalog.write.mode("errorifexists").parquet(f"{out}/_catalog/{tag}")
+    return _register(catalog, out, source, tag, version or tag, now)
+
+
+def _register(catalog: DataFrame, out: str, source: str, tag: str, version: str, now: dt.datetime) -> DataFrame:
+    """Write the catalog rows of a release, whose data files all exist, and then the release's own row."""
+    spark = catalog.sparkSession
+    # One row per file, in one file, so that no reader sees a part of them.
+    catalog.coalesce(1).write.mode("errorifexists").parquet(f"{out}/_catalog/{tag}")
+    release = spark.createDataFrame([(source, tag, version, SUPPORTED_SCHEMAS[0], now, False, None, None)], RELEASES_DDL)
+    release.coalesce(1).write.mode("errorifexists").parquet(f"{out}/_releases/{tag}")
     return spark.read.parquet(f"{out}/_catalog/{tag}")
 
 
+def published_catalog(spark: SparkSession, out: str) -> Catalog:
+    """The catalog of every release published under ``out``, with a listing of what storage holds."""
+    releases = spark.read.schema(RELEASES_DDL).parquet(f"{out}/_releases/*")
+    # Bounded: release tags. Releases still being written have no row yet.
+    tags = [r[0] for r in releases.select("tag").distinct().collect()]
+    files = spark.read.schema(catalog_schema_ddl()).parquet(*[f"{out}/_catalog/{tag}" for tag in tags])
+    return Catalog(releases, files, storage_listing(spark, out))
+
+
 def publish_summary(catalog: DataFrame) -> DataFrame:
     """One row per written table and partition: rows, year range, and whether an earlier file was reused."""
     return catalog.groupBy("table_name", "partition").agg(
@@ -184,6 +206,7 @@ def replace_season(
     *,
     source: str = "gamelevel",
     specs: dict[str, TableSpec] = GAME_LEVEL,
+    version: str | None = None,
 ) -> DataFrame:
     """A new release equal to ``previous`` with one season of ``table`` replaced as a whole.
 
@@ -214,8 +237,7 @@ def replace_season(
     kept = (previous.where(~replaced).withColumn("source", F.lit(source)).withColumn("tag", F.lit(tag))
             .withColumn("reused", F.lit(True)))
     catalog = new_rows.unionByName(kept.select(*new_rows.columns))
-    catalog.write.mode("errorifexists").parquet(f"{out}/_catalog/{tag}")
-    return spark.read.parquet(f"{out}/_catalog/{tag}")
+    return _register(catalog, out, source, tag, version or tag, now)
 
 
 def catalog_schema_ddl() -> str:
@@ -223,4 +245,5 @@ def catalog_schema_ddl() -> str:
     return RELEASE_FILES_DDL + ", reused boolean"
 
 
-__all__ = ["catalog_store", "fingerprint", "partition_stats", "publish", "publish_summary", "replace_season"]
+__all__ = ["catalog_store", "fingerprint", "partition_stats", "publish", "publish_summary", "published_catalog",
+           "replace_season"]

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators import publish as ops
-from dugout.operators.snapshots import ReleaseReader, storage_listing
+from dugout.operators.snapshots import ReleaseReader
 from dugout.session import fresh_output_dir
 from dugout.sources import Catalog, folder_store, scan_table
-from dugout.sources.catalog import RELEASES_DDL
 
 PUBLISHED_TABLES = ("plays", "batting", "pitching", "fielding", "team_stats", "game_info", "all_players")
 
@@ -59,11 +58,8 @@ def snapshot_table_read(spark: SparkSession, root: str, table: str = "plays", ou
     day = dt.date.today().isoformat()
     tag = f"gamelevel-{day}"
     store = folder_store(spark, root)
-    files = ops.publish(spark, {n: scan_table(store, n) for n in ("plays", "game_info")}, out, tag).drop("reused")
-    built = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    releases = spark.createDataFrame([("gamelevel", tag, str(dt.date.today().year), 1, built, False, None, None)],
-                                     RELEASES_DDL)
-    reader = ReleaseReader(spark, Catalog(releases, files, storage_listing(spark, out)), out)
+    ops.publish(spark, {n: scan_table(store, n) for n in ("plays", "game_info")}, out, tag)
+    reader = ReleaseReader(spark, ops.published_catalog(spark, out), out)
     return scan_table(reader.store(reader.resolve("gamelevel", day)), table)
 
 
