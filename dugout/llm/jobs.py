@@ -70,16 +70,16 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = table(spark, root, "pages").select(
-        "page_id", F.col("url").alias("target"), payload.alias("payload"), warc_chunks.base32_sha1(payload).alias("digest"))
-    # Rows that share page and payload are numbered, for identifiers of their own.
-    nth = F.expr("row_number() OVER (PARTITION BY digest, page_id ORDER BY target)")
-    first = pages.groupBy("digest").agg(F.min("page_id").alias("first_page"))
+        "page_id", F.col("url").alias("target"), payload.alias("payload"), warc_chunks.base32_sha1(payload).alias("digest"),
+        F.concat_ws(":", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index").alias("nth"))
+    # Rows may share page and payload, so each is known by its place in the table, too.
+    first = pages.groupBy("digest").agg(
+        F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "nth")).alias("first"))
     name = lambda page, n: F.concat_ws("-", F.lit("urn:page"), F.coalesce(page.cast("string"), F.lit("none")),
                                        F.col("digest"), n.cast("string"))
-    records = pages.withColumn("nth", nth).join(first, "digest").select(
+    records = pages.join(first, "digest").select(
         name(F.col("page_id"), F.col("nth")).alias("record_id"), "target", "payload", "digest",
-        F.when(~F.col("page_id").eqNullSafe(F.col("first_page")) | (F.col("nth") > 1),
-               name(F.col("first_page"), F.lit(1))).alias("refers_to"))
+        F.when(F.col("nth") != F.col("first.nth"), name(F.col("first.page_id"), F.col("first.nth"))).alias("refers_to"))
     path = fresh_output_dir(spark, "archives")
     warc_chunks.write_archives(records, path)
     read = written(warc_chunks.read_records(warc_chunks.read_chunks(spark, path)), "archive-records")

@@ -149,7 +149,9 @@ def read_records(chunks: DataFrame) -> DataFrame:
         if record is not None:
             yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(finished(), kinds, strict=True)], names)
 
-    # The shuffle deals by record, so a record's chunks meet, one after another.
-    return chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk").mapInArrow(
-        digest, "record_id string, record_type string, target string, refers_to string, payload_bytes long, "
-                "payload_digest string, intact boolean")
+    # Records of one chunk are digested where they are read. Of the others the
+    # shuffle deals by record, so a record's chunks meet, one after another.
+    cut = chunks.where("chunks > 1").repartition("record_id").sortWithinPartitions("record_id", "chunk")
+    result = ("record_id string, record_type string, target string, refers_to string, payload_bytes long, "
+              "payload_digest string, intact boolean")
+    return chunks.where("chunks = 1").mapInArrow(digest, result).unionByName(cut.mapInArrow(digest, result))
