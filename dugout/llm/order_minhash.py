@@ -4,10 +4,10 @@ A text's k-mers are its runs of five words, each labelled with its occurrence
 number, so that repeats stay apart. A sketch takes the few k-mers with the
 smallest hashes and keeps them in text order: two texts share it when they
 hold the same k-mers in the same order. Texts that share a sketch form a
-bucket. Members of a bucket are compared with its centre, never all with all.
-Where a bucket then still holds several classes, its members are dealt anew
-into the far smaller buckets of those that share two sketches, with centres of their own. A link
-is a pair whose aligned k-mers are 0.8 or more of all their k-mers.
+bucket. Members of a bucket are first compared with its centre. Where a bucket
+then still holds several classes, all its members of different classes are
+checked by small profiles of their k-mers, and those that may be linked are
+compared, too. A link is a pair whose aligned k-mers are 0.8 or more of all their k-mers.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from dugout.llm.storage import written
 
 WORDS = 5
+BINS = 256
 MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, 4096, dtype=np.uint64) | np.uint64(1)
 
 
@@ -172,11 +174,57 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
     return members.join(members.groupBy("key").agg(F.sum("size").alias("weight")), "key")
 
 
-def centre_pairs(members: DataFrame, order: Column) -> DataFrame:
-    """Each member (key, root) of a bucket with the last member by ``order``, where their roots differ."""
-    centres = members.groupBy("bucket").agg(F.max_by(F.struct("key", "root"), order).alias("centre"))
-    return members.join(centres, "bucket").where("root <> centre.root").select(
-        F.least("key", "centre.key").alias("a"), F.greatest("key", "centre.key").alias("b")).distinct()
+def centre_pairs(members: DataFrame) -> DataFrame:
+    """Each member of a bucket with its centre: the text with the most companions, which edited copies resemble most."""
+    centres = members.groupBy("bucket").agg(F.max_by("key", F.struct("weight", "key")).alias("centre"))
+    return members.join(centres, "bucket").where("key <> centre").select(
+        F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct()
+
+
+def profile(kmers: np.ndarray) -> bytes:
+    """How many k-mers fall into each of ``BINS`` bins, up to 255."""
+    counts = np.bincount((kmers % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def close_pairs(members: DataFrame, texts: DataFrame, least: float, part: int = 256) -> DataFrame:
+    """All pairs (a, b) of a bucket's members with different roots, less those whose profiles rule out a link.
+
+    Each k-mer that only one of two texts has changes one bin by one, so
+    profiles that differ by more than a link allows leave no link out.
+    Large buckets are dealt into parts, and each two parts are a task's unit of their own.
+    """
+    @F.pandas_udf("n long, profile binary")
+    def profiled(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            kmers = [labelled_kmers(t, hashes) for t in batch]
+            yield pd.DataFrame({"n": list(map(len, kmers)), "profile": list(map(profile, kmers))})
+
+    def compared(unit: pa.Table) -> pa.Table:
+        low, high = unit["low"][0].as_py(), unit["high"][0].as_py()
+        keys, part, n = unit["key"].to_pylist(), unit["part"].to_numpy(), unit["n"].to_numpy()
+        roots = unit["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        bins = np.frombuffer(b"".join(unit["profile"].to_pylist()), np.uint8).reshape(-1, BINS)
+        others = np.flatnonzero(part == high)
+        across = np.ascontiguousarray(bins[others].T)
+        found = []
+        for i in np.flatnonzero(part == low):
+            own = bins[i][:, None]
+            apart = (np.maximum(across, own) - np.minimum(across, own)).sum(axis=0, dtype=np.uint16)
+            near = (apart <= (n[others] + n[i]) * (1 - least) / (1 + least) + 1e-6) & (roots[others] != roots[i])
+            found += [sorted((keys[i], keys[j])) for j in others[near] if low < high or i < j]
+        return pa.table({"a": [a for a, _ in found], "b": [b for _, b in found]}, pa.schema(
+            [("a", pa.binary()), ("b", pa.binary())]))
+
+    profiles = texts.join(members.select("key").distinct(), "key", "left_semi").select(
+        "key", profiled("text").alias("p")).select("key", "p.*")
+    parts = F.ceil(F.col("size") / part).cast("int")
+    dealt = members.join(profiles, "key").withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("int"))
+    units = dealt.select("*", F.explode(F.sequence(F.lit(0), parts - 1)).alias("with")).select(
+        "bucket", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"),
+        "part", "key", "root", "n", "profile")
+    return units.groupBy("bucket", "low", "high").applyInArrow(compared, "a binary, b binary").distinct()
 
 
 def text_classes(rows: DataFrame, docs: DataFrame, text_col: str, least: float) -> DataFrame:
@@ -185,9 +233,7 @@ def text_classes(rows: DataFrame, docs: DataFrame, text_col: str, least: float)
     texts = written(docs.select(text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text")).join(
         members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "texts")
 
-    # The first centre is the text with the most companions, which edited copies resemble most.
-    alone = members.withColumn("root", F.col("key"))
-    found = written(similarities(centre_pairs(alone, F.struct("weight", "key")), texts, least), "similarities")
+    found = written(similarities(centre_pairs(members), texts, least), "similarities")
     links = found.where(F.col("similarity") >= least).select("a", "b")
     roots = connected(links)
 
@@ -195,13 +241,9 @@ def text_classes(rows: DataFrame, docs: DataFrame, text_col: str, least: float)
     rooted = members.where("size > 2").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "root", F.coalesce("root", "key"))
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    held = rooted.join(mixed, "bucket", "left_semi").groupBy("key", "root").agg(
-        F.sort_array(F.collect_set("bucket")).alias("held"))
-    both = F.flatten(F.transform("held", lambda x, i: F.transform(
-        F.slice("held", i + 2, F.size("held")), lambda y: F.xxhash64(x, y))))
-    smaller = written(held.select("key", "root", F.explode(both).alias("bucket")), "smaller-buckets")
-    pairs = centre_pairs(smaller, F.xxhash64("key", "bucket")).join(found, ["a", "b"], "left_anti")
-    more = written(similarities(pairs, texts, least), "similarities").where(F.col("similarity") >= least).select("a", "b")
+    pairs = written(close_pairs(rooted.join(mixed, "bucket", "left_semi"), texts, least), "close-pairs")
+    more = written(similarities(pairs.join(found, ["a", "b"], "left_anti"), texts, least), "similarities").where(
+        F.col("similarity") >= least).select("a", "b")
     return roots if more.isEmpty() else connected(
         more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 

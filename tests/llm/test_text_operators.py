@@ -106,6 +106,31 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert found.kept.sum() == len(set(root))
 
 
+def test_links_far_from_every_centre_are_found(spark):
+    # Made-up copies: each two replace the same three words of one text by others, so they resemble each other most.
+    base, texts = words(150, 1).split(), []
+    for i in range(400):
+        copy = list(base)
+        for place in random.Random(i // 2).sample(range(5, 145, 5), 3):
+            copy[place] = f"w{i}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = order_minhash.near_duplicates(docs).toPandas().set_index("doc_id").class_id
+    assert [i for i in range(0, 400, 2) if found[i] != found[i + 1]] == []
+    assert found.nunique() > 20
+
+
+def test_large_buckets_are_compared_across_their_parts(spark):
+    texts = [(i, words(60, i // 2) + f" x{i}") for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").select(
+        order_minhash.text_key(F.col("text")).alias("key"), "text", "doc_id")
+    members = docs.select("key", F.col("key").alias("root"), F.lit(1).alias("bucket"), F.lit(40).alias("size"))
+    pairs = order_minhash.close_pairs(members, docs, 0.8, part=8)
+    ids = [docs.select(F.col("key").alias(k), F.col("doc_id").alias(f"id_{k}")) for k in "ab"]
+    found = pairs.join(ids[0], "a").join(ids[1], "b").select("id_a", "id_b").collect()
+    assert sorted(tuple(sorted(r)) for r in found) == [(i, i + 1) for i in range(0, 40, 2)]
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs):
     found = order_minhash.near_duplicates(odd_docs).toPandas()
     assert len(found) == 7 and found[found.doc_id == 5].class_docs.tolist() == [2, 2]
