@@ -2,7 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers that fixed
 patterns find are the seeds. A context pattern is the word before or after an
-identifier with the identifier's shape. Patterns and the strings they hold
+identifier with the identifier's shape: its exact one, or just whether it has an
+at sign and about how many digits. Patterns and the strings they hold
 score each other in turns: a pattern is as good as the strings it holds on
 average, a string as good as its best pattern. Strings that only trusted
 patterns hold are identifiers that the fixed patterns missed.
@@ -103,11 +104,14 @@ def discovered(scan: DataFrame, least_seeds: int = 5, trust: float = 0.9, rounds
     known = F.filter("base", lambda b: (b["start"] < F.col("o.stop")) & (b["stop"] > F.col("o.start")))
     rows = scan.select("base", F.explode("others").alias("o")).where("o.value <> ''").select(
         "o.*", F.get(known, F.lit(0))["place"].alias("place"))
-    shape = F.regexp_replace(F.regexp_replace("value", "[0-9]+", "9"), r"\p{L}+", "a")
+    exact = F.regexp_replace(F.regexp_replace("value", "[0-9]+", "9"), r"\p{L}+", "a")
+    # Numbers of digits are alike from one power of two to the next, so a phone number may lack its country code.
+    digits = F.length(F.bin(F.length(F.regexp_replace("value", "[^0-9]", ""))))
+    rough = F.concat_ws(" ", F.lit("rough"), F.contains("value", F.lit("@")).cast("string"), digits.cast("string"))
     edges = written(rows.select("value", "place", F.explode(F.array(
         F.struct(F.lit(-1).alias("side"), F.col("before").alias("word")),
-        F.struct(F.lit(1).alias("side"), F.col("after").alias("word")))).alias("c"), shape.alias("shape")).where(
-        "c.word <> ''").groupBy(F.xxhash64("c", "shape").alias("pattern"), "value").agg(F.max("place").alias("place")),
+        F.struct(F.lit(1).alias("side"), F.col("after").alias("word")))).alias("c"), F.array(exact, rough).alias("shapes")).where(
+        "c.word <> ''").select("value", "place", "c", F.explode("shapes").alias("shape")).groupBy(F.xxhash64("c", "shape").alias("pattern"), "value").agg(F.max("place").alias("place")),
         "contexts")
     scores = edges.select("value", F.col("place").isNotNull().cast("double").alias("score")).groupBy("value").agg(
         F.max("score").alias("score"))

@@ -182,6 +182,17 @@ def test_contexts_reveal_identifiers_that_the_patterns_miss(spark):
     assert found.masked[0] == "reach <phone> today" and found.masked[13] == texts[13]
 
 
+def test_contexts_reveal_identifiers_of_another_shape(spark):
+    # Made-up phone numbers; two lack the plus sign, one of them the country code, too. The year is no phone number.
+    texts = [f"reach +1 555 01{i:02} 99{i:02} today" for i in range(30)] + [
+        "reach 1 555 0133 9901 today", "reach (555) 0134-990 today", "reach 1999 today", "paid 1 555 0133 9902 then"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.personal_spans(docs, ["doc_id", "text"]).withColumn(
+        "masked", personal_data.redacted(F.col("text"), F.col("spans"))).toPandas().set_index("doc_id").masked
+    assert found[30] == "reach <phone> today" and "0134" not in found[31]
+    assert found[32] == texts[32] and found[33] == texts[33]
+
+
 def test_packing_holds_every_token_once(spark, odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
