@@ -95,13 +95,14 @@ def mix_sources(docs: DataFrame, keep: list[str], id_col: str = "doc_id", text_c
     epoch = F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil("epochs").cast("int") - 1)))
     drawn = sizes.withColumnRenamed("tokens", "block_tokens").join(weights, "source_key").where("epochs > 0").select(
         "*", epoch.alias("epoch"))
-    # At most ``blocks`` rows a source and epoch are ordered here.
+    # At most ``blocks`` rows a source and epoch are ordered here. Whole epochs keep blocks without a token at their end.
     before = F.expr("sum(block_tokens) OVER (PARTITION BY source_key, epoch ORDER BY xxhash64(block, epoch), block) "
                     "- block_tokens")
     start = F.col("epoch") + F.coalesce(F.try_divide("before", "tokens"), F.lit(0.0))
     plan = drawn.withColumn("before", before).select(
         "source_key", "block", "weight", "epoch", start.alias("start"), "epochs",
-        (F.col("block_tokens") / F.greatest("tokens", F.lit(1))).alias("span")).where("start < epochs")
+        (F.col("block_tokens") / F.greatest("tokens", F.lit(1))).alias("span")).where(
+        "start < epochs OR epoch + 1 <= epochs")
     draws = plan.groupBy("source_key", "block").agg(F.collect_list(F.struct(
         "epoch", "weight", "start", "span", "epochs")).alias("draws"))
     within = F.pmod(F.xxhash64("dice", "draw.epoch"), F.lit(1 << 20)) / F.lit(float(1 << 20))

@@ -52,6 +52,13 @@ def test_mixing_meets_the_repeat_limit_and_uses_every_document(spark):
     assert source_mixing.mix_sources(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_mixing_keeps_documents_without_a_token(spark):
+    rows = [(i, None if i % 2 else "one two", "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = source_mixing.mix_sources(docs, ["doc_id"]).collect()
+    assert sorted(r.doc_id for r in drawn) == list(range(40))
+
+
 def test_entropy_target(spark):
     shares = spark.createDataFrame([(0.9,), (0.05,), (0.05,)], "share double")
     exponent = source_mixing.mixing_exponent(shares, repeat_limit=None, entropy=0.8)
