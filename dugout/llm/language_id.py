@@ -66,34 +66,40 @@ class Packer:
         return sum(len(self.pack(self.lead + data[i:i + step])) - self.least for i in range(0, len(data), step))
 
 
-def classify(text: str | None, packers: dict[str, Packer]) -> tuple[str, float]:
-    """The language and by what share the second best is larger; ``und`` and 0 without a letter."""
+def classify(text: str | None, packers: dict[str, Packer], least_lead: int = 2) -> tuple[str, float, bool]:
+    """The language, by what share the second best is larger, and whether by ``least_lead`` bytes or more.
+
+    ``und``, 0 and false without a letter.
+    """
     words = plain(text or "")
     if not packers or not any(map(str.isalpha, words)):
-        return UNKNOWN, 0.0
+        return UNKNOWN, 0.0, False
     data = words.encode()
     sizes = sorted((packer.size(data), i, lang) for i, (lang, packer) in enumerate(packers.items()))
     if len(sizes) == 1:
-        return sizes[0][2], 1.0
-    return sizes[0][2], min(1.0, max(0.0, 1 - sizes[0][0] / max(1, sizes[1][0])))
+        return sizes[0][2], 1.0, True
+    score = min(1.0, max(0.0, 1 - sizes[0][0] / max(1, sizes[1][0])))
+    return sizes[0][2], score, sizes[1][0] - sizes[0][0] >= least_lead
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], keep: list[str], text_col: str = "text",
-             least_margin: float = 0.002) -> DataFrame:
+             least_margin: float = 0.002, least_lead: int = 2) -> DataFrame:
     """The ``keep`` columns of every row with lang_pred, score (0 to 1) and accepted.
 
     Whole texts are read. Null texts and texts without a letter are ``und``,
     score 0, not accepted; so is every text if there are no dictionaries. Ties
-    go to the language with more labelled documents and are not accepted.
+    go to the language with more labelled documents and are not accepted. Nor are
+    leads below ``least_lead`` bytes: in short texts about one in five leads of a single byte is wrong.
     """
     raw = {lang: data for lang, data in dictionaries.items() if data}
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, clear boolean")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         packers = {lang: Packer(data) for lang, data in raw.items()}
         for texts in batches:
-            yield pd.DataFrame([classify(t, packers) for t in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame([classify(t, packers, least_lead) for t in texts],
+                               columns=["lang_pred", "score", "clear"])
 
     found = docs.select(F.struct(*keep).alias("kept"), predicted(F.col(text_col)).alias("found"))
-    return found.select("kept.*", "found.*", ((F.col("found.lang_pred") != UNKNOWN)
-                                              & (F.col("found.score") >= least_margin)).alias("accepted"))
+    return found.select("kept.*", "found.lang_pred", "found.score", (
+        F.col("found.clear") & (F.col("found.score") >= least_margin)).alias("accepted"))

@@ -84,6 +84,17 @@ def test_language_on_held_out_texts(spark, odd_docs):
     assert {(r.lang_pred, r.accepted) for r in empty.collect()} == {("und", False)}
 
 
+def test_leads_of_one_byte_are_not_accepted(spark):
+    learned = {"en": b"the and of with which " * 9, "de": b"der und nicht ein aber " * 9}
+    packers = [language_id.Packer(data) for data in learned.values()]
+    texts = [words(n, n, "abdehinrtu") for n in range(1, 60)] + ["the and of with which"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    accepted = {r.doc_id: r.accepted for r in language_id.identify(docs, learned, ["doc_id"]).collect()}
+    leads = [abs(packers[0].size(t.encode()) - packers[1].size(t.encode())) for t in texts]
+    assert 1 in leads and not any(accepted[i] for i, lead in enumerate(leads) if lead < 2)
+    assert accepted[59]
+
+
 def test_near_duplicate_classes_match_all_pairs(spark):
     base, texts = words(120, 1).split(), []
     for i in range(60):
