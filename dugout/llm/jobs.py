@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.llm import (
+    collocations,
     language_id,
     order_minhash,
     personal_data,
@@ -119,3 +120,8 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document in training sequences of 2048 tokens."""
     return sequence_packing.pack_documents(table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words go together most."""
+    return collocations.collocations(table(spark, root, "documents"))
