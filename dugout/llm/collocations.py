@@ -31,24 +31,21 @@ from dugout.llm.storage import written
 #: Pieces end at these characters; a comma stands for all of them, as no word can hold one.
 BREAKS = bytes.maketrans(b".;:!?\n\x0b\x0c\r\t", b",,,,,,,,, ")
 STRIPES = "lang string, prefix string, slice int, words array<string>, counts array<long>"
+NAMES = ["lang", "prefix", "slice", "words", "counts"]
+KINDS = [pa.string(), pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int64())]
 PHRASES = "lang string, prefix string, word string, n long"
 BUCKET_BITS = 1 << 15
 
 
 class Block:
-    """Texts as one row of word numbers, 0 between pieces; a word has a number for each language."""
-
-    def __init__(self, numbers: list[np.ndarray], known: dict[str, dict[bytes, int]], size: int):
-        self.words = np.full(size, b"", object)
-        self.langs = np.full(size, "", object)
-        self.keys = np.zeros(size, np.uint64)
-        for lang, places in known.items():
-            at = np.fromiter(places.values(), np.int64, len(places))
-            self.words[at], self.langs[at] = list(places), lang
-            seed = xxhash.xxh32_intdigest(lang.encode())
-            self.keys[at] = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in places), np.uint64, len(places))
-        self.langs[0] = ""
-        self.numbers = np.concatenate(numbers)
+    """Texts of one language as one row of word numbers, 0 between pieces."""
+
+    def __init__(self, row: dict):
+        self.lang = row["lang"]
+        self.words = np.array([b"", *row["words"]], object)
+        self.numbers = np.frombuffer(row["numbers"], np.int32).astype(np.int64)
+        seed = xxhash.xxh32_intdigest(self.lang.encode())
+        self.keys = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.words), np.uint64, len(self.words))
 
     def pair_keys(self) -> np.ndarray:
         """A number for each two words in a row."""
@@ -61,29 +58,38 @@ def paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Block]:
-    """Blocks of about ``size`` words of the texts in ``batches`` (lang, text)."""
-    def fresh():
-        return [], {}, count(1)
-
-    numbers, known, fresh_number = fresh()
-    held = 0
-    for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
-            if not text:
-                continue
-            if lang not in known:
-                known[lang] = defaultdict(fresh_number.__next__, {b",": 0})
-            found = text.lower().translate(BREAKS).replace(b",", b" , ").split()
-            numbers.append(np.fromiter(map(known[lang].__getitem__, found), np.int64, len(found)))
-            numbers.append(np.zeros(1, np.int64))
-            held += len(found) + 1
-            if held >= size:
-                yield Block(numbers, known, next(fresh_number))
-                numbers, known, fresh_number = fresh()
-                held = 0
-    if held:
-        yield Block(numbers, known, next(fresh_number))
+def numbered(texts: DataFrame, size: int) -> DataFrame:
+    """``texts`` (lang, text) as blocks, one a row: lang, its words, and their numbers from 1 on.
+
+    A task writes its blocks down when they hold ``size`` words together, so memory is bounded by that and the longest text.
+    """
+    schema = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.binary())), ("numbers", pa.binary())])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, numbers, held = {}, defaultdict(list), 0
+
+        def blocks() -> Iterator[pa.RecordBatch]:
+            for lang, places in known.items():
+                places.pop(b",")
+                yield pa.RecordBatch.from_pylist(
+                    [{"lang": lang, "words": list(places), "numbers": np.concatenate(numbers[lang]).tobytes()}], schema)
+
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
+                if not text:
+                    continue
+                if lang not in known:
+                    known[lang] = defaultdict(count(1).__next__, {b",": 0})
+                found = text.lower().translate(BREAKS).replace(b",", b" , ").split()
+                found.append(b",")
+                numbers[lang].append(np.fromiter(map(known[lang].__getitem__, found), np.int32, len(found)))
+                held += len(found)
+                if held >= size:
+                    yield from blocks()
+                    known, numbers, held = {}, defaultdict(list), 0
+        yield from blocks()
+
+    return texts.mapInArrow(build, "lang string, words array<binary>, numbers binary")
 
 
 def has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -108,10 +114,6 @@ def stripes_of(block: Block, length: int, likely: np.ndarray, slices: int) -> pa
         prefix = prefix * size + block.numbers[at + i]
         if i:
             prefix = np.unique(prefix, return_inverse=True)[1]
-    if length == 1:
-        # One empty prefix for each language.
-        langs = {lang: i for i, lang in enumerate(dict.fromkeys(block.langs))}
-        prefix = np.fromiter(map(langs.__getitem__, block.langs), np.int64, size)[block.numbers[at]]
     entries, first, counts = np.unique(prefix * size + place[block.numbers[at + length - 1]], return_index=True,
                                        return_counts=True)
     words = order[entries % size]
@@ -122,15 +124,15 @@ def stripes_of(block: Block, length: int, likely: np.ndarray, slices: int) -> pa
     prefixes = reduce(lambda a, b: a + b" " + b, parts) if parts else np.full(len(starts), b"", object)
     offsets = pa.array(np.append(starts, len(entries)), pa.int32())
     return pa.RecordBatch.from_arrays([
-        pa.array(block.langs[words[starts]], pa.string()), pa.array(prefixes, pa.binary()).cast(pa.string()),
+        pa.array([block.lang] * len(starts), pa.string()), pa.array(prefixes, pa.binary()).cast(pa.string()),
         pa.array(slice_of[words[starts]], pa.int32()),
         pa.ListArray.from_arrays(offsets, pa.array(block.words[words], pa.binary()).cast(pa.string())),
-        pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))], ["lang", "prefix", "slice", "words", "counts"])
+        pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))], NAMES)
 
 
-def frequent_phrases(texts: DataFrame, lengths: list[int], min_count: int, known: DataFrame | None = None,
-                     slices: int = 16, block_words: int = 1 << 21, bits: int = 1 << 26) -> DataFrame:
-    """Phrases of ``lengths`` words found ``min_count`` times or more: lang, prefix, word, n.
+def frequent_phrases(blocks: DataFrame, lengths: list[int], min_count: int, known: DataFrame | None = None,
+                     slices: int = 16, bits: int = 1 << 26) -> DataFrame:
+    """Phrases of ``lengths`` words of the numbered texts found ``min_count`` times or more: lang, prefix, word, n.
 
     ``known`` holds the frequent phrases that are one word shorter than the
     first of ``lengths``, if there are any. A stripe is cut into ``slices`` by its
@@ -138,11 +140,12 @@ def frequent_phrases(texts: DataFrame, lengths: list[int], min_count: int, known
     The empty prefix has an entry for the empty word, too: the count of all words.
     """
     part = lengths[0] - 1
-    bitmap = texts.sparkSession.sparkContext.broadcast(phrase_bitmap(known, part, bits)) if part else None
+    bitmap = blocks.sparkSession.sparkContext.broadcast(phrase_bitmap(known, part, bits)) if part else None
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.frombuffer(bitmap.value, np.uint8) if part else None
-        for block in blocks(batches, block_words):
+        for block in (Block(row) for batch in batches for rows in (batch.slice(i, 1) for i in range(len(batch)))
+                      for row in rows.to_pylist()):
             real = block.numbers > 0
             if part == 1:
                 real &= has(frequent, block.keys)[block.numbers]
@@ -156,14 +159,9 @@ def frequent_phrases(texts: DataFrame, lengths: list[int], min_count: int, known
                     if (found := stripes_of(block, length, likely, slices)) is not None:
                         yield found
             if not part:
-                totals = defaultdict(int)
-                for lang, n in zip(block.langs, np.bincount(block.numbers, minlength=len(block.words))):
-                    totals[lang] += int(n)
-                totals.pop("", None)
-                yield pa.RecordBatch.from_pylist(
-                    [{"lang": lang, "prefix": "", "slice": 0, "words": [""], "counts": [n]} for lang, n in totals.items()],
-                    pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("slice", pa.int32()),
-                               ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))]))
+                total = int((block.numbers > 0).sum())
+                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(
+                    (block.lang, "", 0, [""], [total]), KINDS)], NAMES)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, stripe = None, {}
@@ -189,7 +187,7 @@ def frequent_phrases(texts: DataFrame, lengths: list[int], min_count: int, known
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 3 + [pa.int64()])],
                                           ["lang", "prefix", "word", "n"])
 
-    return texts.mapInArrow(build, STRIPES).repartition("lang", "prefix", "slice").sortWithinPartitions(
+    return blocks.mapInArrow(build, STRIPES).repartition("lang", "prefix", "slice").sortWithinPartitions(
         "lang", "prefix", "slice").mapInArrow(merge, PHRASES)
 
 
@@ -214,7 +212,8 @@ def phrase_bitmap(phrases: DataFrame, words: int, bits: int) -> bytes:
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = 4,
-                 min_count: int = 30, subsumed_percent: int = 80, top: int = 2000, salts: int = 16) -> DataFrame:
+                 min_count: int = 30, subsumed_percent: int = 80, top: int = 2000, salts: int = 16,
+                 block_words: int = 1 << 21) -> DataFrame:
     """The ``top`` phrases of two to ``max_words`` words of each language: lang, rank, phrase, a, l, r, n, score.
 
     Texts are lower-cased (A-Z), cut into pieces at punctuation and line ends,
@@ -232,12 +231,13 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).alias("text"))
-    words = written(frequent_phrases(texts, [1], min_count, slices=256), "frequent-words")
+    blocks = written(numbered(texts, block_words), "numbered-texts")
+    words = written(frequent_phrases(blocks, [1], min_count, slices=256), "frequent-words")
     phrases = words.where("word <> ''")
     known = phrases
     for lengths in [[2], list(range(3, max_words + 1))]:
         if lengths and lengths[0] <= max_words:
-            known = written(frequent_phrases(texts, lengths, min_count, known), "frequent-phrases")
+            known = written(frequent_phrases(blocks, lengths, min_count, known), "frequent-phrases")
             phrases = phrases.unionByName(known)
     joined = F.when(F.col("prefix") == "", F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word"))
     phrases = phrases.select("lang", joined.alias("phrase"), "n")
