@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dugout.llm import (
     collocations,
+    interpolated_scores,
     language_id,
     order_minhash,
     personal_data,
@@ -125,3 +126,10 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of each language whose words go together most."""
     return collocations.collocations(table(spark, root, "documents"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of every document under an n-gram model that learns from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = table(spark, root, "documents").withColumn("held_out", held_out)
+    return interpolated_scores.score_texts(docs, ["doc_id", "held_out"], ~F.col("held_out"))
