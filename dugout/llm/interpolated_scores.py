@@ -33,8 +33,8 @@ from dugout.llm.storage import written
 COUNTED, LEFT_OUT, SCORED = range(3)
 #: The key of a text's end.
 END = np.array([0x9E3779B97F4A7C15], np.uint64)
-COUNTS = "n int, slice int, block long, kind int, keys binary, counts binary"
-TOTALS = "block long, kind int, n int, keys binary, totals binary, left_out binary, types long"
+COUNTS = "n int, slice int, block long, kind int, first long, keys binary, counts binary"
+TOTALS = "block long, kind int, n int, places binary, totals binary, left_out binary, types long"
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -142,7 +142,7 @@ def counted(blocks: DataFrame, order: int, slices: int) -> DataFrame:
                 times = (times * (block["kind"] != SCORED)).astype(np.int64)
                 slice_of = found >> shift if slices > 1 else np.zeros(len(found), np.uint64)
                 edges = np.append(np.flatnonzero(np.diff(slice_of.astype(np.int64), prepend=-1)), len(found))
-                rows += [(n, int(slice_of[a]), block["block"], block["kind"], packed_keys(found[a:b]), packed(times[a:b]))
+                rows += [(n, int(slice_of[a]), block["block"], block["kind"], int(a), packed_keys(found[a:b]), packed(times[a:b]))
                          for a, b in zip(edges, edges[1:])]
             yield batch_of(rows, COUNTS)
 
@@ -164,14 +164,18 @@ def batch_of(rows: list[tuple], ddl: str) -> pa.RecordBatch:
 
 
 def added_up(group: pa.Table) -> pa.Table:
-    """The totals of one slice: for each block those that differ from its own counts, and how many n-grams it has."""
+    """The totals of one slice: for each block those that differ from its own counts, and how many n-grams it has.
+
+    A block knows its n-grams by their place among all of its own, which takes less room than their keys.
+    """
     rows = group.to_pylist()
     keys = [unpacked_keys(r["keys"]) for r in rows]
     times = np.concatenate([unpacked(r["counts"], np.int64) for r in rows])
     owner = np.repeat(np.arange(len(rows)), [len(k) for k in keys])
+    places = np.concatenate([r["first"] + np.arange(len(k), dtype=np.uint64) for r, k in zip(rows, keys)]).astype(np.uint64)
     keys = np.concatenate(keys)
     order = np.argsort(keys, kind="stable")
-    keys, times, owner = keys[order], times[order], owner[order]
+    keys, times, owner, places = keys[order], times[order], owner[order], places[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     left_out = np.array([r["kind"] == LEFT_OUT for r in rows])[owner]
     totals, held = np.add.reduceat(times, starts), np.add.reduceat(times * left_out, starts)
@@ -183,7 +187,7 @@ def added_up(group: pa.Table) -> pa.Table:
     for row, a, b in zip(rows, edges, edges[1:]):
         if b > a:
             at = news[a:b]
-            out.append((row["block"], row["kind"], n, packed_keys(keys[at]), packed(totals[which[at]]),
+            out.append((row["block"], row["kind"], n, packed_keys(places[at]), packed(totals[which[at]]),
                         packed(held[which[at]]), 0))
     out.append((-1, -1, n, b"", b"", b"", int((totals > 0).sum())))
     return pa.Table.from_batches([batch_of(out, TOTALS)])
@@ -194,14 +198,14 @@ def known_counts(block: dict, totals: list[dict], order: int, retained: bool) ->
     keys, starts = ngrams(block["words"], block["numbers"], order)
     counts = []
     for n, found in enumerate(keys, 1):
-        own, where, times = np.unique(found, return_inverse=True, return_counts=True)
+        _, where, times = np.unique(found, return_inverse=True, return_counts=True)
         times = times * (block["kind"] != SCORED) * (not retained)
         for row in totals:
             if row["n"] == n:
                 total = unpacked(row["totals"], np.int64)
                 if retained:
                     total = total - unpacked(row["left_out"], np.int64)
-                times[np.searchsorted(own, unpacked_keys(row["keys"]))] = total
+                times[unpacked_keys(row["places"]).astype(np.int64)] = total
         counts.append(times[where])
     return counts, starts
 
