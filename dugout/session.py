@@ -28,9 +28,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def fresh_run_name() -> str:
+    """A name that no other run of a job has."""
+    return uuid.uuid4().hex[:12]
+
+
 def fresh_output_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/{label}-{fresh_run_name()}"
 
 
 def local_session(app: str = "dugout", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
