@@ -64,34 +64,43 @@ def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "class_id", "class_docs", "kept")
 
 
-def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+def archived_pages(spark: SparkSession, root: str, archive_bytes: int = 16 << 20, small_rows: int = 200_000) -> DataFrame:
     """Writes all pages as WARC archives and returns what reading them back gives for each page.
 
     The page with the smallest id among equal payloads is written in full;
     rows that repeat its id and payload revisit it too, so it is written once. Null html is an empty payload.
+    Payloads are only shuffled if more than ``small_rows`` of them repeat; else the list of those goes to the payloads.
+    Archives have about ``archive_bytes`` each.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = table(spark, root, "pages").select(
         "page_id", F.col("url").alias("target"), payload.alias("payload"), warc_chunks.base32_sha1(payload).alias("digest"),
-        F.concat_ws(":", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index").alias("nth"))
+        F.concat_ws("+", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index").alias("nth"))
     # Rows may share page and payload, so each is known by its place in the table, too.
-    first = pages.groupBy("digest").agg(
-        F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "nth")).alias("first"))
-    name = lambda page, n: F.concat_ws("-", F.lit("urn:page"), F.coalesce(page.cast("string"), F.lit("none")),
+    first = written(pages.groupBy("digest").agg(
+        F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "nth")).alias("first"),
+        F.count("*").alias("copies"), F.first(F.octet_length("payload")).alias("bytes")), "payloads")
+    repeated = first.where("copies > 1").drop("copies", "bytes")
+    name = lambda page, n: F.concat_ws("/", F.lit("urn:page"), F.coalesce(page.cast("string"), F.lit("none")),
                                        F.col("digest"), n.cast("string"))
-    records = pages.join(first, "digest").select(
+    # Bounded: the list of repeated payloads is sent to every task only if it is short.
+    listed = F.broadcast(repeated) if repeated.count() <= small_rows else repeated
+    records = pages.join(listed, "digest", "left").select(
         name(F.col("page_id"), F.col("nth")).alias("record_id"), "target", "payload", "digest",
         F.when(F.col("nth") != F.col("first.nth"), name(F.col("first.page_id"), F.col("first.nth"))).alias("refers_to"))
     path = fresh_output_dir(spark, "archives")
-    warc_chunks.write_archives(records, path)
+    mean = first.agg(F.sum("bytes") / F.sum("copies")).first()[0] or 0
+    warc_chunks.write_archives(records, path, file_chunks=int(archive_bytes / (mean + 400)) + 1)
     read = written(warc_chunks.read_records(warc_chunks.read_chunks(spark, path)), "archive-records")
-    page_of = lambda c: F.split_part(c, F.lit("-"), F.lit(-3)).try_cast("long")
+    page_of = lambda c: F.split_part(c, F.lit("/"), F.lit(2)).try_cast("long")
+    revisits = read.where("record_type = 'revisit'")
     full = read.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"),
         F.col("payload_digest").alias("full_digest"))
-    return read.join(full, "refers_to", "left").select(
-        page_of(F.col("record_id")).alias("page_id"), F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"),
-        F.coalesce("full_digest", "payload_digest").alias("payload_digest"), "record_type",
+    found = revisits.join(full, "refers_to", "left").withColumns(
+        {"payload_bytes": F.col("full_bytes"), "payload_digest": F.col("full_digest")}).select(*read.columns)
+    return read.where("record_type <> 'revisit'").unionByName(found).select(
+        page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page_of(F.col("refers_to")).alias("refers_to"), "intact")
 
 

@@ -12,6 +12,7 @@ line separator is the empty line that ends a WARC record.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -19,9 +20,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.llm.storage import written
+
 END = b"\r\n\r\n"
-CHUNKS = ("record_id string, chunk long, chunks long, record_type string, target string, refers_to string, "
-          "declared_digest string, data binary")
+#: ``segmented`` records have several chunks; the last of them says how long the whole record is. ``skipped`` bytes of
+#: HTTP headers stand before a payload.
+CHUNKS = ("record_id string, chunk long, segmented boolean, record_type string, target string, refers_to string, "
+          "declared_digest string, total_bytes long, skipped long, data binary")
+KINDS = [pa.string(), pa.int64(), pa.bool_(), *[pa.string()] * 4, pa.int64(), pa.int64(), pa.binary()]
+RECORDS = ("record_id string, record_type string, target string, refers_to string, payload_bytes long, "
+           "payload_digest string, intact boolean")
+RECORD_KINDS = [*[pa.string()] * 4, pa.int64(), pa.string(), pa.bool_()]
+
+
+def names_of(ddl: str) -> list[str]:
+    return [part.split()[0] for part in ddl.split(", ")]
+
+
+def batch_of(rows: list[tuple], ddl: str, kinds: list[pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[] for _ in kinds]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names_of(ddl))
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -50,22 +68,27 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = 1 << 20, fi
     line = lambda name, value: F.concat(F.lit(f"{name}: "), text(value), F.lit("\r\n"))
     head = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", kind),
-        line("WARC-Record-ID", F.concat(F.lit("<"), F.col("record_id"), F.lit(":"), text(F.col("chunk")), F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit("<"), F.col("record_id"), F.when(
+            F.col("chunk") > 0, F.concat(F.lit("#"), text(F.col("chunk")))).otherwise(""), F.lit(">"))),
         F.lit("WARC-Date: 1970-01-01T00:00:00Z\r\n"), line("WARC-Target-URI", plain),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(
-            line("WARC-Refers-To", F.concat(F.lit("<"), F.col("refers_to"), F.lit(":0>"))),
+            line("WARC-Refers-To", F.concat(F.lit("<"), F.col("refers_to"), F.lit(">"))),
             F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"))).otherwise(""),
         F.when(F.col("last") > 0, F.concat(
-            line("WARC-Segment-Number", F.col("chunk") + 1), line("WARC-Segment-Total", F.col("last") + 1),
-            line("WARC-Segment-Origin-ID", F.concat(F.lit("<"), F.col("record_id"), F.lit(":0>"))))).otherwise(""),
+            line("WARC-Segment-Number", F.col("chunk") + 1),
+            F.when(F.col("chunk") > 0, line("WARC-Segment-Origin-ID", F.concat(
+                F.lit("<"), F.col("record_id"), F.lit(">")))).otherwise(""),
+            F.when(F.col("chunk") == F.col("last"), line("WARC-Segment-Total-Length", size)).otherwise(""))).otherwise(""),
         line("Content-Length", F.octet_length("data")), F.lit("\r\n"))
     cut.select(F.concat(head, text(F.col("data"))).alias("value")).write.option(
         "lineSep", END.decode()).option("maxRecordsPerFile", file_chunks).text(path)
 
 
 def parse_archive(data: memoryview) -> Iterator[tuple]:
-    """The ``CHUNKS`` rows of one archive's bytes."""
+    """The ``CHUNKS`` rows of one archive's bytes, gzipped or not; header names may be in any case."""
+    if bytes(data[:2]) == b"\x1f\x8b":
+        data = memoryview(gzip.decompress(data))
     at = 0
     while at < len(data):
         # Headers are short; only their bytes are copied.
@@ -75,24 +98,28 @@ def parse_archive(data: memoryview) -> Iterator[tuple]:
                 raise ValueError("an archive ends within a record's header")
             head = bytes(data[at:at + len(head) + 4096])
         head = head[:head.index(END)]
-        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+        fields = {name.strip().lower(): value.strip() for name, _, value in lines}
         start = at + len(head) + len(END)
-        at = start + int(fields["Content-Length"])
+        at = start + int(fields["content-length"])
         if at > len(data):
             raise ValueError("an archive ends within a record's content")
-        record, _, chunk = fields["WARC-Record-ID"].strip("<>").rpartition(":")
-        refers = fields.get("WARC-Refers-To", "").strip("<>").rpartition(":")[0]
-        yield (record, int(chunk), int(fields.get("WARC-Segment-Total", 1)), fields["WARC-Type"],
-               fields["WARC-Target-URI"], refers or None, fields["WARC-Payload-Digest"].partition(":")[2],
-               bytes(data[start:at]))
+        chunk = int(fields.get("warc-segment-number", 1)) - 1
+        record = fields["warc-segment-origin-id" if chunk else "warc-record-id"].strip("<>")
+        skipped = 0
+        if not chunk and fields.get("content-type", "").startswith("application/http"):
+            headers = bytes(data[start:at]).partition(END)
+            skipped = len(headers[0]) + len(headers[1])
+        total = fields.get("warc-segment-total-length")
+        yield (record, chunk, "warc-segment-number" in fields, fields["warc-type"], fields.get("warc-target-uri"),
+               fields.get("warc-refers-to", "").strip("<>") or None,
+               fields.get("warc-payload-digest", "").partition(":")[2] or None, total and int(total), skipped,
+               bytes(data[start + skipped:at]))
         at += len(END)
 
 
 def read_chunks(spark: SparkSession, path: str, batch_bytes: int = 1 << 22) -> DataFrame:
-    """The chunked record table of the archives under ``path``: one row per segment."""
-    names = [part.split()[0] for part in CHUNKS.split(", ")]
-    kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 4, pa.binary()]
-
+    """The chunked record table of the archives under ``path``: one row per record or segment of one."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
@@ -101,12 +128,9 @@ def read_chunks(spark: SparkSession, path: str, batch_bytes: int = 1 << 22) -> D
                     held.append(row)
                     size += len(row[-1])
                     if size >= batch_bytes:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(c, t) for c, t in zip(zip(*held), kinds, strict=True)], names)
+                        yield batch_of(held, CHUNKS, KINDS)
                         held, size = [], 0
-                if held:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*held), kinds, strict=True)], names)
+                yield batch_of(held, CHUNKS, KINDS)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, CHUNKS)
 
@@ -116,42 +140,54 @@ def read_records(chunks: DataFrame) -> DataFrame:
 
     Chunks pass in order and only the running digest of one record is held.
     ``intact`` says that every chunk is there and the digest is the declared
-    one. A revisit has its own record's size, 0, and the declared digest.
+    one, if any is. A revisit has its own record's size, 0, and the declared
+    digest. Segments that share a record's identifier are taken for one record; no archives give no rows.
     """
-    names = ["record_id", "record_type", "target", "refers_to", "payload_bytes", "payload_digest", "intact"]
-    kinds = [*[pa.string()] * 4, pa.int64(), pa.string(), pa.bool_()]
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        record, state, size, seen = None, None, 0, 0
-
-        def finished() -> tuple:
-            found = base64.b32encode(state.digest()).decode()
-            if record["record_type"] == "revisit":
-                found = record["declared_digest"]
-            return (record["record_id"], record["record_type"], record["target"], record["refers_to"], size, found,
-                    found == record["declared_digest"] and seen == record["chunks"])
-
+    def finished(first: dict, state, size: int, total: int | None) -> tuple:
+        found = base64.b32encode(state.digest()).decode()
+        declared = first["declared_digest"]
+        if first["record_type"] == "revisit":
+            found = declared
+        whole = not first["segmented"] or size + first["skipped"] == total
+        return (first["record_id"], first["record_type"], first["target"], first["refers_to"], size, found,
+                whole and declared in (None, found))
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Digests records of one chunk where they are read, and hands on the chunks of the others."""
+        none = [None] * len(RECORD_KINDS)
+        for batch in batches:
+            rows = []
+            others = batch.drop_columns(["data"]).to_pylist()
+            for row, data in zip(others, batch["data"], strict=True):
+                if row["segmented"]:
+                    rows.append((*none, *row.values(), data.as_py()))
+                else:
+                    data = data.as_buffer()
+                    rows.append((*finished(row, hashlib.sha1(data), len(data), None), *[None] * len(KINDS)))
+            yield batch_of(rows, both, RECORD_KINDS + KINDS)
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, state, size, total = None, None, 0, None
         for batch in batches:
             done = []
             for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                if record is None or row["record_id"].as_py() != record["record_id"]:
-                    if record is not None:
-                        done.append(finished())
-                    record = {name: value.as_py() for name, value in row.items() if name != "data"}
-                    state, size, seen = hashlib.sha1(), 0, 0
-                data = row["data"].as_buffer()
+                if first is None or batch["record_id"][i].as_py() != first["record_id"]:
+                    if first is not None:
+                        done.append(finished(first, state, size, total))
+                    first = batch.slice(i, 1).drop_columns(["data"]).to_pylist()[0]
+                    state, size, total = hashlib.sha1(), 0, None
+                data = batch["data"][i].as_buffer()
                 state.update(data)
-                size, seen = size + len(data), seen + 1
-            if done:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*done), kinds, strict=True)], names)
-        if record is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(finished(), kinds, strict=True)], names)
-
-    # Records of one chunk are digested where they are read. Of the others the
-    # shuffle deals by record, so a record's chunks meet, one after another.
-    cut = chunks.where("chunks > 1").repartition("record_id").sortWithinPartitions("record_id", "chunk")
-    result = ("record_id string, record_type string, target string, refers_to string, payload_bytes long, "
-              "payload_digest string, intact boolean")
-    return chunks.where("chunks = 1").mapInArrow(digest, result).unionByName(cut.mapInArrow(digest, result))
+                size += len(data)
+                total = batch["total_bytes"][i].as_py() or total
+            yield batch_of(done, RECORDS, RECORD_KINDS)
+        yield batch_of([] if first is None else [finished(first, state, size, total)], RECORDS, RECORD_KINDS)
+
+    both = ", ".join([*(f"found_{part}" for part in RECORDS.split(", ")), CHUNKS])
+    # Written, so that each archive is parsed once for both kinds.
+    once = written(chunks.mapInArrow(single, both), "record-chunks")
+    whole = once.where("NOT coalesce(segmented, false)").select(
+        *[F.col(f"found_{name}").alias(name) for name in names_of(RECORDS)])
+    # The shuffle deals by record, so a record's chunks meet, one after another.
+    cut = once.where("segmented").select(*names_of(CHUNKS)).repartition("record_id").sortWithinPartitions("record_id", "chunk")
+    return whole.unionByName(cut.mapInArrow(joined, RECORDS))

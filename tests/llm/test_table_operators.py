@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 
 import numpy as np
@@ -87,11 +88,32 @@ def test_archives_give_back_oversized_payloads_in_chunks(spark, tmp_path):
     assert not broken.intact["r1"] and broken.intact["r3"]
 
 
+def test_standard_archives_are_read(spark, tmp_path):
+    # Made up after the standard's examples: HTTP headers, no digest, another case of names, gzipped member by member.
+    body, http = b"<html>hi</html>", b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
+    record = lambda kind, i, content, more: (
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nwarc-record-id: <urn:uuid:{i}>\r\n{more}Content-Length: {len(content)}\r\n\r\n"
+    ).encode() + content + b"\r\n\r\n"
+    parts = [record("warcinfo", 1, b"software: x", ""), record(
+        "response", 2, http + body, "WARC-Target-URI: http://a.example/\r\nContent-Type: application/http; msgtype=response\r\n")]
+    (tmp_path / "plain.warc").write_bytes(b"".join(parts))
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
+    found = warc_chunks.read_records(warc_chunks.read_chunks(spark, str(tmp_path))).collect()
+    assert sorted((r.record_id, r.payload_bytes, r.intact) for r in found) == [
+        ("urn:uuid:1", 11, True)] * 2 + [("urn:uuid:2", len(body), True)] * 2
+    assert {r.payload_digest for r in found if r.target} == {base64.b32encode(hashlib.sha1(body).digest()).decode()}
+
+
 def test_equal_pages_revisit_the_first(spark, tmp_path):
     pages = spark.createDataFrame([(3, "u", "same"), (1, "v", "same"), (1, "v", "same"), (2, None, None), (4, "w", ""),
-                                   (None, "z", "alone")], "page_id long, url string, html string")
+                                   (None, "z", "alone"), (-3, "n", "below"), (5, "n", "below")],
+                                  "page_id long, url string, html string")
     pages.write.parquet(f"{tmp_path}/pages.parquet")
-    found = jobs.archived_pages(spark, str(tmp_path)).collect()
+    by_list, by_shuffle = (sorted(jobs.archived_pages(spark, str(tmp_path), small_rows=n).collect(), key=str) for n in (99, 0))
+    assert by_list == by_shuffle
+    below = {r.page_id: (r.record_type, r.refers_to) for r in by_list if r.page_id in (-3, 5)}
+    assert below == {-3: ("response", None), 5: ("revisit", -3)}
+    found = [r for r in by_list if r.page_id not in below]
     rows = sorted((r.page_id or 0, r.record_type, r.refers_to, r.payload_bytes) for r in found)
     assert rows[:1] == [(0, "response", None, 5)] and rows[3:] == [
         (2, "response", None, 0), (3, "revisit", 1, 4), (4, "revisit", 2, 0)]
