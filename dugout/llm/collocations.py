@@ -22,6 +22,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -164,28 +165,39 @@ def frequent_phrases(blocks: DataFrame, lengths: list[int], min_count: int, know
                     (block.lang, "", 0, [""], [total]), KINDS)], NAMES)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, stripe = None, {}
-
-        def kept() -> list[tuple]:
-            return [(held[0], held[1], word, n) for word, n in stripe.items() if n >= min_count]
-
+        """Adds up the stripes of each prefix, which come one after another; only the last one stays open."""
+        held = None
         for batch in batches:
-            done = []
-            words, counts = (batch[name].to_pylist() for name in ("words", "counts"))
-            for key, ws, ns in zip(zip(*(batch[i].to_pylist() for i in range(3))), words, counts):
-                if key != held:
-                    done += kept() if held else []
-                    held, stripe = key, dict(zip(ws, ns))
-                    continue
-                for word, n in zip(ws, ns):
-                    stripe[word] = stripe.get(word, 0) + n
-            yield rows(done)
-        yield rows(kept() if held else [])
-
-    def rows(found: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*found)) or [[]] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 3 + [pa.int64()])],
-                                          ["lang", "prefix", "word", "n"])
+            if not len(batch):
+                continue
+            keys = [batch[name] for name in NAMES[:3]]
+            changes = [pc.not_equal(k[1:], k[:-1]).to_numpy(zero_copy_only=False) for k in keys]
+            stripe = np.concatenate([[0], np.cumsum(np.logical_or.reduce(changes))])
+            rows = pc.list_parent_indices(batch["words"])
+            flat = pa.table({"stripe": pa.array(stripe).take(rows), "word": batch["words"].flatten(),
+                             "n": batch["counts"].flatten()})
+            first = [k[0].as_py() for k in keys]
+            if held is not None and held[0] == first:
+                flat = pa.concat_tables([held[1], flat])
+            elif held is not None:
+                yield rows_of(held[1], *held[0][:2])
+            merged = flat.group_by(["stripe", "word"], use_threads=False).aggregate([("n", "sum")]).rename_columns(
+                {"n_sum": "n"})
+            last = pc.equal(merged["stripe"], stripe[-1])
+            closed = merged.filter(pc.and_(pc.invert(last), pc.greater_equal(merged["n"], min_count)))
+            at = pa.array(np.searchsorted(stripe, closed["stripe"].to_numpy()))
+            yield rows_of(closed, keys[0].take(at), keys[1].take(at))
+            still = merged.filter(last)
+            held = [k[-1].as_py() for k in keys], still.set_column(0, "stripe", pa.array(np.zeros(len(still), np.int64)))
+        if held is not None:
+            yield rows_of(held[1], *held[0][:2])
+
+    def rows_of(entries: pa.Table, lang: pa.Array | str, prefix: pa.Array | str) -> pa.RecordBatch:
+        if isinstance(lang, str):
+            entries = entries.filter(pc.greater_equal(entries["n"], min_count))
+            lang, prefix = (pa.array([value] * len(entries), pa.string()) for value in (lang, prefix))
+        columns = [entries[name].combine_chunks() for name in ("word", "n")]
+        return pa.RecordBatch.from_arrays([lang, prefix, *columns], ["lang", "prefix", "word", "n"])
 
     return blocks.mapInArrow(build, STRIPES).repartition("lang", "prefix", "slice").sortWithinPartitions(
         "lang", "prefix", "slice").mapInArrow(merge, PHRASES)
