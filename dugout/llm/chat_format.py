@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dugout.llm.arrays import running
+
 TURN = "array<struct<role:string,text:string>>"
 
 
@@ -103,16 +105,10 @@ def format_chats(turns: DataFrame, id_col: str, order: list[str], trained: str =
                                 (F.col("role") == trained).alias("trained"),
                                 F.concat(head, body, F.lit("<|end|>\n")).alias("piece")).alias("turn"))
     whole = pieces.groupBy(id_col).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    spans = F.aggregate(
-        "turns",
-        F.struct(F.lit(0).cast("long").alias("at"),
-                 F.array().cast("array<struct<start:long,size:long>>").alias("spans")),
-        lambda acc, t: F.struct(
-            (acc["at"] + F.length(t["piece"])).alias("at"),
-            F.when(t["trained"], F.array_append(acc["spans"], F.struct(
-                (acc["at"] + t["skip"]).alias("start"), t["size"].cast("long").alias("size"))))
-            .otherwise(acc["spans"]).alias("spans")),
-        lambda acc: acc["spans"])
+    starts = running(F.transform("turns", lambda t: F.length(t["piece"])), lambda at, size: at + size)
+    placed = F.zip_with("turns", starts, lambda t, at: F.struct(
+        t["trained"].alias("trained"), (at + t["skip"]).alias("start"), t["size"].cast("long").alias("size")))
+    spans = F.transform(F.filter(placed, lambda s: s["trained"]), lambda s: F.struct(s["start"], s["size"]))
     return whole.select(id_col, F.array_join(F.col("turns.piece"), "").alias("formatted"), spans.alias("loss_spans"))
 
 

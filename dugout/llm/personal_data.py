@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dugout.llm.arrays import blocks_of, bound, running
 from dugout.llm.storage import written
 
 #: In the order in which spans at one place are listed. Long runs are entered at their start only, or where the last
@@ -27,19 +28,21 @@ PATTERNS = {
 #: Neighbouring words that hold a digit or an at sign.
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
 MARK, STAND_IN = "\ue000", "\ue001"
-SPAN = "array<struct<start:int,place:int,stop:int,value:string>>"
 
 
 def matches(text: Column, pattern: str, place: int = 0) -> Column:
     """All matches as (start, place, stop, value), in characters from 0."""
     marked = F.regexp_replace(F.translate(text, MARK, STAND_IN), pattern, f"{MARK}$0{MARK}")
-    step = lambda acc, part: F.struct(
-        (acc["at"] + F.length(part)).alias("at"), (~acc["hit"]).alias("hit"),
-        F.when(acc["hit"], F.array_append(acc["spans"], F.struct(
-            acc["at"].alias("start"), F.lit(place).alias("place"), (acc["at"] + F.length(part)).alias("stop"),
-            part.alias("value")))).otherwise(acc["spans"]).alias("spans"))
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"), F.array().cast(SPAN).alias("spans"))
-    return F.aggregate(F.split(marked, MARK, -1), start, step, lambda acc: acc["spans"])
+
+    def placed(parts: Column) -> Column:
+        starts = running(F.transform(parts, F.length), lambda at, size: at + size)
+        spans = F.zip_with(parts, starts, lambda part, at: F.struct(
+            at.cast("int").alias("start"), F.lit(place).alias("place"), (at + F.length(part)).cast("int").alias("stop"),
+            part.alias("value")))
+        # Texts between matches and matches take turns.
+        return F.filter(spans, lambda span, i: i % 2 == 1)
+
+    return bound(F.split(marked, MARK, -1), placed)
 
 
 def luhn(digits: Column) -> Column:
@@ -86,14 +89,28 @@ def with_context(text: Column) -> Column:
     return parts, lambda spans: F.transform(spans, item)
 
 
+def kind_at(base: Column, items: Column) -> Column:
+    """``items`` with ``place``: that of the first span in ``base`` that each overlaps, else null."""
+    def placed(groups: Column) -> Column:
+        overlaps = lambda o: lambda b: (b["start"] < o["stop"]) & (b["stop"] > o["start"])
+        hits = lambda o: F.flatten(F.transform(F.filter(groups, overlaps(o)), lambda g: F.filter(g["spans"], overlaps(o))))
+        return F.transform(items, lambda o: o.withField("place", F.get(hits(o), F.lit(0))["place"]))
+
+    # Only the blocks of spans that reach an item are searched.
+    return bound(F.transform(F.filter(bound(base, blocks_of), lambda spans: F.size(spans) > 0), lambda spans: F.struct(
+        F.get(spans, F.lit(0))["start"].alias("start"), F.array_max(F.transform(spans, lambda s: s["stop"])).alias("stop"),
+        spans.alias("spans"))), placed)
+
+
 def scanned(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
-    """The ``keep`` columns, row (a number), base (fixed spans) and others (identifier-like strings outside or in them)."""
+    """kept (the ``keep`` columns), row (a number), base (fixed spans), others (identifier-like strings, also those in spans)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     parts, items = with_context(text)
     flat = F.translate(text, "\n\t\r", "   ")
     rows = docs.select(F.struct(*keep).alias("kept"), fixed_spans(text).alias("base"), parts.alias("parts"),
                        matches(flat, IDENTIFIER).alias("spans"))
-    return rows.select("kept.*", F.monotonically_increasing_id().alias("row"), "base", items(F.col("spans")).alias("others"))
+    return rows.select("kept", F.monotonically_increasing_id().alias("row"), "base",
+                       kind_at(F.col("base"), items(F.col("spans"))).alias("others"))
 
 
 def discovered(scan: DataFrame, least_seeds: int = 5, trust: float = 0.9, rounds: int = 3) -> DataFrame:
@@ -101,9 +118,7 @@ def discovered(scan: DataFrame, least_seeds: int = 5, trust: float = 0.9, rounds
 
     ``scan`` comes from ``scanned``. A pattern counts once it holds ``least_seeds`` different seeds.
     """
-    known = F.filter("base", lambda b: (b["start"] < F.col("o.stop")) & (b["stop"] > F.col("o.start")))
-    rows = scan.select("base", F.explode("others").alias("o")).where("o.value <> ''").select(
-        "o.*", F.get(known, F.lit(0))["place"].alias("place"))
+    rows = scan.select(F.explode("others").alias("o")).where("o.value <> ''").select("o.*")
     exact = F.regexp_replace(F.regexp_replace("value", "[0-9]+", "9"), r"\p{L}+", "a")
     # Numbers of digits are alike from one power of two to the next, so a phone number may lack its country code.
     digits = F.length(F.bin(F.length(F.regexp_replace("value", "[^0-9]", ""))))
@@ -131,17 +146,18 @@ def personal_spans(docs: DataFrame, keep: list[str], text_col: str = "text", lea
     """The ``keep`` columns of every row with base and spans: arrays of (start, place, stop), in characters from 0.
 
     ``place`` is the kind's place in ``PATTERNS``. ``base`` has what the fixed
-    patterns find, ``spans`` also what contexts reveal. Null and empty texts have none. Repeated rows
-    are all returned.
+    patterns find, ``spans`` also what contexts reveal. Null and empty texts have
+    none, and an empty table gives an empty one. Repeated rows are all returned.
+    Kept columns called ``base`` or ``spans`` give way to these.
     """
     scan = written(scanned(docs, keep, text_col), "identifiers")
-    more = scan.select("row", F.explode("others").alias("o")).select("row", "o.*").join(
+    more = scan.select("row", F.explode("others").alias("o")).select("row", "o.start", "o.stop", "o.value").join(
         discovered(scan, least_seeds, trust), "value").groupBy("row").agg(
         F.collect_list(F.struct("start", "place", "stop")).alias("more"))
     bare = F.transform("base", lambda s: F.struct(s["start"], s["place"], s["stop"]))
     none = F.array().cast("array<struct<start:int,place:int,stop:int>>")
     return scan.join(more, "row", "left").select(
-        *keep, bare.alias("base"), F.array_sort(F.concat(bare, F.coalesce("more", none))).alias("spans"))
+        *[F.col("kept")[c].alias(c) for c in keep if c not in ("base", "spans")], bare.alias("base"), F.array_sort(F.concat(bare, F.coalesce("more", none))).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
@@ -154,12 +170,20 @@ def listed(spans: Column) -> Column:
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span, or run of overlapping spans, replaced by its kind in angle brackets."""
     kinds = F.array(*map(F.lit, PATTERNS))
-    step = lambda acc, s: F.when(s["stop"] <= acc["at"], acc).otherwise(F.struct(
-        s["stop"].alias("at"), F.concat(acc["out"], F.when(s["start"] < acc["at"], F.array().cast("array<string>"))
-                                        .otherwise(F.array(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]),
-                                                           F.concat(F.lit("<"), F.get(kinds, s["place"]), F.lit(">")))))
-        .alias("out")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    whole = F.aggregate(spans, start, step, lambda acc: F.concat(
-        F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) == 0, text).otherwise(whole)
+    # A span that starts before the end of an earlier one belongs to that one's run.
+    ends = running(F.transform(spans, lambda s: s["stop"]), lambda at, stop: F.greatest(at, stop))
+    runs = F.filter(F.zip_with(spans, ends, lambda s, end: F.struct(
+        end.cast("int").alias("after"), s["start"].alias("start"), F.get(kinds, s["place"]).alias("kind"))),
+        lambda r: r["start"] >= r["after"])
+
+    def block(items: Column) -> Column:
+        """The texts before some runs, each with its run's kind; cut from the stretch that they span, not the whole text."""
+        first, last = F.get(items, F.lit(0))["after"], F.element_at(items, -1)["start"]
+        return bound(F.struct(first.alias("at"), F.substring(text, first + 1, last - first).alias("text")), lambda stretch: F.array_join(
+            F.transform(items, lambda r: F.concat(
+                F.substring(stretch["text"], r["after"] - stretch["at"] + 1, r["start"] - r["after"]),
+                F.lit("<"), r["kind"], F.lit(">"))), ""))
+
+    full = F.filter(bound(runs, blocks_of), lambda items: F.size(items) > 0)
+    tail = F.substring(text, F.array_max(F.transform(spans, lambda s: s["stop"])) + 1, F.length(text))
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(F.transform(full, block), ""), tail))

@@ -226,3 +226,21 @@ def test_word_ids_equal_the_tokenizer():
     assert ids.direct
     for text in ("It's GRÖSSE, naïve... Ünder!? x;y 12a ΣΑΣ é <|endoftext|>b 日本", "a\x1cb c", "", words(50, 1)):
         assert ids.ids(text) == ids.encode(text)
+
+
+def test_many_finds_in_one_text_and_clashing_names(spark):
+    # Made-up addresses, enough of them for many blocks.
+    text = " ".join(f"write to user{i}@mail.example or 10.0.0.{i % 300}" for i in range(3000))
+    docs = spark.createDataFrame([(1, text, 7, "x"), (2, None, 8, "y")], "doc_id int, text string, row int, others string")
+    found = {r.doc_id: r for r in personal_data.personal_spans(docs, docs.columns).withColumns({
+        "listed": personal_data.listed(F.col("base")), "masked": personal_data.redacted(F.col("text"), F.col("spans"))}).collect()}
+    assert found[1].listed == plain_spans(text) and (found[1].row, found[1].others, found[2].row) == (7, "x", 8)
+    assert found[1].masked.count("<email>") == 3000 and "@" not in found[1].masked and found[2].masked is None
+    assert personal_data.personal_spans(docs.limit(0), ["doc_id"]).count() == 0
+
+
+def test_overlapping_spans_are_masked_as_one(spark):
+    rows = [("abcdefghij", [(1, 0, 4), (3, 1, 6), (4, 2, 5), (6, 3, 8)]), ("é😀x", [(0, 1, 2)]), ("", []), (None, [])]
+    docs = spark.createDataFrame(rows, "text string, spans array<struct<start:int,place:int,stop:int>>")
+    assert [r[0] for r in docs.select(personal_data.redacted(F.col("text"), F.col("spans"))).collect()] == [
+        "a<email><phone>ij", "<ip>x", "", None]
