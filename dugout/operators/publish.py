@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from dugout.functions.rows import row_identity
 from dugout.operators.releases import SUPPORTED_SCHEMAS
 from dugout.operators.snapshots import storage_listing
+from dugout.session import open_partitions
 from dugout.sources.catalog import RELEASE_FILES_DDL, RELEASES_DDL, Catalog
 from dugout.sources.readers import TableLocation, TableStore
 from dugout.sources.specs import GAME_LEVEL, TableSpec, declared_columns
 
 PARTITION_DIR = "partition"
-#: A season is spread over as many files as it has this many rows.
+#: No file of a season has more rows than this.
 ROWS_PER_FILE = 5_000_000
 
 
@@ -74,11 +75,12 @@ def _file_listing(spark: SparkSession, folder: str) -> DataFrame:
         "path", "bytes", "sha256", F.coalesce("_rows", F.lit(0)).alias("rows"))
 
 
-def _spread(df: DataFrame, spec: TableSpec, rows: dict[str, int]) -> DataFrame:
-    """``df`` dealt so that each season fills as few files as its ``rows`` ask for (one entry a season)."""
-    files = F.create_map(*[F.lit(x) for season, n in rows.items() for x in (season, 1 + n // ROWS_PER_FILE)])
-    slot = F.pmod(F.xxhash64(*spec.primary_key), F.try_element_at(files, F.col(PARTITION_DIR)))
-    return df.repartition(PARTITION_DIR, slot).sortWithinPartitions(PARTITION_DIR)
+def _write_seasons(df: DataFrame, spec: TableSpec, target: str) -> None:
+    """Write ``df`` to a new folder, one subfolder per season; each task writes the rows it reads."""
+    with open_partitions(df.sparkSession):
+        (df.withColumn(PARTITION_DIR, F.col(spec.season_column).cast("string"))
+         .write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE)
+         .partitionBy(PARTITION_DIR).parquet(target))
 
 
 def publish(
@@ -122,11 +124,7 @@ def publish(
         if spec.partitioned:
             todo = df.where(F.col(spec.season_column).cast("string").isin([p for p in changed if p is not None]))
             if changed:
-                (_spread(todo.withColumn(PARTITION_DIR, F.col(spec.season_column).cast("string")), spec,
-                         {season: n for season, n in changed.items() if season is not None})
-                 .write.mode("errorifexists")
-                 .partitionBy(PARTITION_DIR)
-                 .parquet(target))
+                _write_seasons(todo, spec, target)
         elif changed:
             # A whole-file table is one file by definition, so one task writes it.
             df.coalesce(1).write.mode("errorifexists").parquet(target)
@@ -219,8 +217,7 @@ def replace_season(
     spec = specs[table]
     rows = incoming.select(*spec.columns).where(F.col(spec.season_column) == season)
     target = f"{out}/{tag}/{table}"
-    (_spread(rows.withColumn(PARTITION_DIR, F.col(spec.season_column).cast("string")), spec, {str(season): rows.count()})
-     .write.mode("errorifexists").partitionBy(PARTITION_DIR).parquet(target))
+    _write_seasons(rows, spec, target)
     stats = partition_stats(spec, rows)
     listing = _file_listing(spark, target).withColumn(
         "_lp", F.regexp_extract(F.col("path"), rf"/{PARTITION_DIR}=([^/]+)/", 1))

@@ -6,7 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from dugout.operators import quality
+from dugout.operators import publish, quality
+from dugout.session import fresh_output_dir
 from dugout.sources import GAME_LEVEL
 
 ROWS = 400
@@ -33,3 +34,13 @@ def test_only_plays_that_share_a_key_are_grouped_whole(spark, monkeypatch):
     assert met == [8]
     orphans = given.where("gid = 'G6'").count()
     assert found == {None: ROWS - orphans - 1, "orphan_game": orphans, "duplicate": 3, "key_conflict": 2}
+
+
+def test_each_task_publishes_the_rows_it_reads(spark):
+    out = fresh_output_dir(spark, "test-in-place")
+    tables = {"plays": plays(spark).withColumn("pn", F.spark_partition_id().cast("smallint")).withColumn(
+        "season", F.lit(2001).cast("smallint"))}
+    first = publish.publish(spark, tables, out, "gamelevel-2030-01-01")
+    assert first.count() == 4 and first.agg(F.sum("rows")).first()[0] == ROWS
+    for row in first.collect():
+        assert spark.read.parquet(row.path).select("pn").distinct().count() == 1
