@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from dugout.operators import publish, quality
 from dugout.session import fresh_output_dir
 from dugout.sources import GAME_LEVEL
+from dugout.streaming import jobs
 
 ROWS = 400
 
@@ -44,3 +46,24 @@ def test_each_task_publishes_the_rows_it_reads(spark):
     assert first.count() == 4 and first.agg(F.sum("rows")).first()[0] == ROWS
     for row in first.collect():
         assert spark.read.parquet(row.path).select("pn").distinct().count() == 1
+
+
+@pytest.mark.parametrize("per_batch", [1, 8])
+def test_ingest_groups_only_redelivered_plays(spark, monkeypatch, per_batch):
+    met = []
+    split = jobs.split_by_key
+
+    def seen(*args):
+        alone, several = split(*args)
+        met.append((alone.count(), several.count()))
+        return alone, several
+
+    monkeypatch.setattr(jobs, "split_by_key", seen)
+    base = fresh_output_dir(spark, "test-ingest-in-place")
+    plays(spark).coalesce(1).write.parquet(f"{base}/src")
+    plays(spark).where("pn < 9").coalesce(1).write.mode("append").parquet(f"{base}/src")
+    for q in jobs.start_plays_ingest(spark, f"{base}/src", f"{base}/table", f"{base}/quarantine", f"{base}/rejected",
+                                     f"{base}/checkpoint", files_per_batch=per_batch):
+        q.awaitTermination()
+    assert jobs.read_ingested(spark, f"{base}/table").count() == ROWS
+    assert sum(several for _, several in met) == (18 if per_batch > 1 else 9)
