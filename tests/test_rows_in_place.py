@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dugout.operators import publish, quality
+from dugout.operators import appearances, publish, quality
 from dugout.session import fresh_output_dir
 from dugout.sources import GAME_LEVEL
 from dugout.streaming import jobs
@@ -48,6 +48,15 @@ def test_each_task_publishes_the_rows_it_reads(spark):
         assert spark.read.parquet(row.path).select("pn").distinct().count() == 1
 
 
+def test_roles_of_a_play_travel_as_one_number(spark):
+    found = appearances.appearances(plays(spark).limit(1))
+    assert dict(found.dtypes)["roles"] == "int"
+    path = fresh_output_dir(spark, "test-roles")
+    appearances.store_appearances(plays(spark).limit(1), path)
+    roles = {r.id: r.roles for r in appearances.play_history(spark, path, ["b", "p", "c", "r"]).collect()}
+    assert roles == {"b": ["batter", "fielder"], "p": ["pitcher", "runner"], "c": ["fielder"], "r": ["runner"]}
+
+
 @pytest.mark.parametrize("per_batch", [1, 8])
 def test_ingest_groups_only_redelivered_plays(spark, monkeypatch, per_batch):
     met = []
