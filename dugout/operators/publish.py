@@ -62,8 +62,8 @@ def partition_stats(spec: TableSpec, df: DataFrame) -> DataFrame:
 def _file_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Every Parquet file under ``folder`` with size, rows and SHA-256, hashed on the executors."""
     name = lambda path: F.regexp_extract(path, "[^/]+/[^/]+$", 0)
-    rows = spark.read.parquet(folder).groupBy(name(F.col("_metadata.file_path")).alias("_name")).agg(
-        F.count(F.lit(1)).alias("_rows"))
+    counted = spark.read.parquet(folder).groupBy(F.col("_metadata.file_path").alias("_path")).agg(F.count(F.lit(1)).alias("_rows"))
+    rows = counted.select(name(F.col("_path")).alias("_name"), "_rows")
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
