@@ -218,7 +218,8 @@ def replace_season(
     rows = incoming.select(*spec.columns).where(F.col(spec.season_column) == season)
     target = f"{out}/{tag}/{table}"
     _write_seasons(rows, spec, target)
-    stats = partition_stats(spec, rows)
+    # The incoming rows are read once; what was written describes them.
+    stats = partition_stats(spec, spark.read.schema(spec.schema).parquet(target).select(*spec.columns))
     listing = _file_listing(spark, target).withColumn(
         "_lp", F.regexp_extract(F.col("path"), rf"/{PARTITION_DIR}=([^/]+)/", 1))
     now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)

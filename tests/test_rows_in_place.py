@@ -48,6 +48,22 @@ def test_each_task_publishes_the_rows_it_reads(spark):
         assert spark.read.parquet(row.path).select("pn").distinct().count() == 1
 
 
+def test_a_republished_season_is_read_once(spark):
+    out = fresh_output_dir(spark, "test-once")
+    base = publish.publish(spark, {"plays": plays(spark)}, out, "gamelevel-2030-01-01")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(event):
+        read.add(1)
+        return event
+
+    batch = plays(spark).where("season = 2002").withColumn("event", counted.asNondeterministic()("event"))
+    after = publish.replace_season(spark, base, "plays", 2002, batch, out, "gamelevel-2030-01-02")
+    assert read.value == ROWS // 4
+    assert after.agg(F.sum("rows")).first()[0] == ROWS
+
+
 def test_roles_of_a_play_travel_as_one_number(spark):
     found = appearances.appearances(plays(spark).limit(1))
     assert dict(found.dtypes)["roles"] == "int"
