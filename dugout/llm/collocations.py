@@ -7,9 +7,9 @@ prefix's stripe, the total of all words is that of the empty prefix, and the
 longest stripe entry over or under a phrase says whether a longer phrase
 subsumes it.
 
-Prefixes grow in three steps, since a phrase can only be frequent if every part
-of it is: single words first, then pairs of frequent words, then longer phrases
-made of frequent pairs. What is frequent is sent to the tasks as a bitmap of
+Prefixes grow word by word, since a phrase can only be frequent if every part
+of it is: single words first, then pairs of frequent words, then three words
+made of frequent pairs, and so on. What is frequent is sent to the tasks as a bitmap of
 fixed size, where a chance hit costs a needless count and nothing else.
 """
 
@@ -31,11 +31,16 @@ from dugout.llm.storage import written
 
 #: Pieces end at these characters; a comma stands for all of them, as no word can hold one.
 BREAKS = bytes.maketrans(b".;:!?\n\x0b\x0c\r\t", b",,,,,,,,, ")
-STRIPES = "lang string, prefix string, slice int, words array<string>, counts array<long>"
+#: A stripe's words are one string, each with a comma after it, and its counts 32-bit numbers in the same order, or nothing
+#: if all are 1.
+STRIPES = "lang string, prefix string, slice int, words string, counts binary"
 NAMES = ["lang", "prefix", "slice", "words", "counts"]
-KINDS = [pa.string(), pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int64())]
 PHRASES = "lang string, prefix string, word string, n long"
 BUCKET_BITS = 1 << 15
+#: Stripes of prefixes found this often are cut into slices; others can't have more entries than that.
+COMMON = 1 << 16
+#: Entries that a task sends on or adds up at a time.
+ENTRIES = 1 << 18
 
 
 class Block:
@@ -43,15 +48,26 @@ class Block:
 
     def __init__(self, row: dict):
         self.lang = row["lang"]
-        self.words = np.array([b"", *row["words"]], object)
-        self.numbers = np.frombuffer(row["numbers"], np.int32).astype(np.int64)
+        self.words = np.array([b"", *unpacked(row["words"]).split(b",")], object)
+        self.listed = pa.array([w + b"," for w in self.words], pa.binary())
+        planes = np.frombuffer(unpacked(row["numbers"]), np.uint8).reshape(4, -1)
+        self.numbers = np.ascontiguousarray(planes.T).view(np.int32).ravel().astype(np.int64)
         seed = xxhash.xxh32_intdigest(self.lang.encode())
         self.keys = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.words), np.uint64, len(self.words))
 
-    def pair_keys(self) -> np.ndarray:
-        """A number for each two words in a row."""
+    def phrase_keys(self, length: int) -> np.ndarray:
+        """A number for each ``length`` words in a row."""
         keys = self.keys[self.numbers]
-        return paired(keys[:-1], keys[1:])
+        return reduce(paired, (keys[i:len(keys) - length + 1 + i] for i in range(length)))
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed: first the lowest byte of each, then the next ones, which are mostly zero."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> bytes:
+    return pa.CompressedInputStream(pa.BufferReader(data), "zstd").read()
 
 
 def paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -64,7 +80,7 @@ def numbered(texts: DataFrame, size: int) -> DataFrame:
 
     A task writes its blocks down when they hold ``size`` words together, so memory is bounded by that and the longest text.
     """
-    schema = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.binary())), ("numbers", pa.binary())])
+    schema = pa.schema([("lang", pa.string()), ("words", pa.binary()), ("numbers", pa.binary())])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, numbers, held = {}, defaultdict(list), 0
@@ -72,8 +88,9 @@ def numbered(texts: DataFrame, size: int) -> DataFrame:
         def blocks() -> Iterator[pa.RecordBatch]:
             for lang, places in known.items():
                 places.pop(b",")
+                words = pa.compress(b",".join(places), "zstd", asbytes=True)
                 yield pa.RecordBatch.from_pylist(
-                    [{"lang": lang, "words": list(places), "numbers": np.concatenate(numbers[lang]).tobytes()}], schema)
+                    [{"lang": lang, "words": words, "numbers": packed(np.concatenate(numbers[lang]))}], schema)
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
@@ -90,7 +107,7 @@ def numbered(texts: DataFrame, size: int) -> DataFrame:
                     known, numbers, held = {}, defaultdict(list), 0
         yield from blocks()
 
-    return texts.mapInArrow(build, "lang string, words array<binary>, numbers binary")
+    return texts.mapInArrow(build, "lang string, words binary, numbers binary")
 
 
 def has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -99,11 +116,24 @@ def has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def stripes_of(block: Block, length: int, likely: np.ndarray, slices: int) -> pa.RecordBatch | None:
-    """The stripes of all prefixes of ``length - 1`` words; ``likely`` marks where a phrase may be frequent."""
+def stretches(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cuts rows into stretches of about ENTRIES entries; ``ends`` has the number of entries up to each row's end."""
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + ENTRIES, "right")))
+        yield start, stop
+        start = stop
+
+
+def stripes_of(block: Block, length: int, likely: np.ndarray, common: np.ndarray, slices: int) -> Iterator[pa.RecordBatch]:
+    """The stripes of all prefixes of ``length - 1`` words.
+
+    ``likely`` marks where a phrase may be frequent, ``common`` where a prefix starts whose stripe is cut into slices.
+    """
     at = np.flatnonzero(likely)
     if not len(at):
-        return None
+        return
     size = len(block.words)
     # Words are ordered by slice, so that each slice of a stripe is one stretch.
     slice_of = (block.keys >> np.uint64(40)).astype(np.int64) % slices
@@ -115,67 +145,94 @@ def stripes_of(block: Block, length: int, likely: np.ndarray, slices: int) -> pa
         prefix = prefix * size + block.numbers[at + i]
         if i:
             prefix = np.unique(prefix, return_inverse=True)[1]
-    entries, first, counts = np.unique(prefix * size + place[block.numbers[at + length - 1]], return_index=True,
-                                       return_counts=True)
-    words = order[entries % size]
-    whole = entries // size * slices + slice_of[words]
-    starts = np.flatnonzero(np.diff(whole, prepend=-1))
-    places = at[first[starts]]
-    parts = [block.words[block.numbers[places + i]] for i in range(length - 1)]
-    prefixes = reduce(lambda a, b: a + b" " + b, parts) if parts else np.full(len(starts), b"", object)
-    offsets = pa.array(np.append(starts, len(entries)), pa.int32())
-    return pa.RecordBatch.from_arrays([
-        pa.array([block.lang] * len(starts), pa.string()), pa.array(prefixes, pa.binary()).cast(pa.string()),
-        pa.array(slice_of[words[starts]], pa.int32()),
-        pa.ListArray.from_arrays(offsets, pa.array(block.words[words], pa.binary()).cast(pa.string())),
-        pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))], NAMES)
-
-
-def frequent_phrases(blocks: DataFrame, lengths: list[int], min_count: int, known: DataFrame | None = None,
-                     slices: int = 16, bits: int = 1 << 26) -> DataFrame:
-    """Phrases of ``lengths`` words of the numbered texts found ``min_count`` times or more: lang, prefix, word, n.
-
-    ``known`` holds the frequent phrases that are one word shorter than the
-    first of ``lengths``, if there are any. A stripe is cut into ``slices`` by its
-    next words, so no task meets a whole stripe of a very common prefix.
+    # One of the places where each prefix stands.
+    spot = np.zeros(prefix.max() + 1, np.int64)
+    spot[prefix] = at
+    entries, counts = np.unique(prefix * size + place[block.numbers[at + length - 1]], return_counts=True)
+    del at, prefix
+    words, spots = order[entries % size], spot[entries // size]
+    part = np.where(common[spots], slice_of[words], 0)
+    starts = np.flatnonzero((np.diff(entries // size, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+    ends = np.append(starts[1:], len(entries))
+    for first, last in stretches(ends):
+        begin, places = starts[first], spots[starts[first:last]]
+        parts = [block.words[block.numbers[places + i]] for i in range(length - 1)]
+        prefixes = reduce(lambda a, b: a + b" " + b, parts) if parts else np.full(last - first, b"", object)
+        flat = block.listed.take(pa.array(words[begin:ends[last - 1]]))
+        bounds = np.append(starts[first:last], ends[last - 1]) - begin
+        text = np.frombuffer(flat.buffers()[1], np.int32)[bounds]
+        found, sizes = counts[begin:ends[last - 1]].astype(np.int32), np.diff(bounds)
+        several = np.maximum.reduceat(found, bounds[:-1]) > 1
+        yield pa.RecordBatch.from_arrays([
+            pa.array([block.lang] * len(places), pa.string()), pa.array(prefixes, pa.binary()).cast(pa.string()),
+            pa.array(part[starts[first:last]], pa.int32()),
+            pa.StringArray.from_buffers(len(places), pa.py_buffer(text), flat.buffers()[2]),
+            pa.Array.from_buffers(pa.binary(), len(places), [
+                None, pa.py_buffer(np.append(0, np.cumsum(4 * sizes * several)).astype(np.int32)),
+                pa.py_buffer(found[np.repeat(several, sizes)])])], NAMES)
+
+
+def sizes_of(stripes: pa.RecordBatch) -> np.ndarray:
+    """The number of entries of each stripe."""
+    return pc.count_substring(stripes["words"], ",").to_numpy()
+
+
+def entries_of(stripes: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The words of all ``stripes``, each with its comma, and their counts."""
+    # Spark may be set to send columns with 64-bit offsets.
+    columns = stripes["words"].cast(pa.string()), stripes["counts"].cast(pa.binary())
+    (_, bounds, text), (_, places, counts) = (column.buffers() for column in columns)
+    bounds, places = (np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(stripes) + 1]
+                      for column, offsets in zip(columns, (bounds, places), strict=True))
+    text = np.frombuffer(text, np.uint8)[bounds[0]:bounds[-1]]
+    ends = np.append(0, np.flatnonzero(text == ord(",")) + 1).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(text))
+    found = np.ones(len(words), np.int64)
+    if places[-1] > places[0]:
+        found[np.repeat(np.diff(places) > 0, sizes_of(stripes))] = np.frombuffer(counts, np.uint8)[places[0]:places[-1]].view(
+            np.int32)
+    return words, found
+
+
+def frequent_phrases(blocks: DataFrame, length: int, min_count: int, known: DataFrame | None = None,
+                     slices: int = 64, bits: int = 1 << 26) -> DataFrame:
+    """Phrases of ``length`` words of the numbered texts found ``min_count`` times or more: lang, prefix, word, n.
+
+    ``known`` holds the frequent phrases that are one word shorter, if there
+    are any. The stripe of a common prefix is cut into ``slices`` by its next
+    words, so no task meets the whole of it.
     The empty prefix has an entry for the empty word, too: the count of all words.
     """
-    part = lengths[0] - 1
+    part = length - 1
     bitmap = blocks.sparkSession.sparkContext.broadcast(phrase_bitmap(known, part, bits)) if part else None
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.frombuffer(bitmap.value, np.uint8) if part else None
         for block in (Block(row) for batch in batches for rows in (batch.slice(i, 1) for i in range(len(batch)))
                       for row in rows.to_pylist()):
-            real = block.numbers > 0
-            if part == 1:
-                real &= has(frequent, block.keys)[block.numbers]
-            elif part == 2:
-                real = real[:-1] & real[1:] & has(frequent, block.pair_keys())
-            for length in lengths:
-                spans = length - max(part, 1) + 1
-                fits = len(real) - spans + 1
-                if fits > 0:
-                    likely = np.logical_and.reduce([real[i:i + fits] for i in range(spans)])
-                    if (found := stripes_of(block, length, likely, slices)) is not None:
-                        yield found
+            likely = block.numbers > 0
+            common = np.ones(len(likely), bool)
+            if part and len(likely) >= length:
+                keys = block.phrase_keys(part)
+                within = np.logical_and.reduce([likely[i:i + len(keys)] for i in range(part)]) & has(frequent, keys)
+                likely, common = within[:-1] & within[1:], has(frequent, upper(keys))
+            if len(block.numbers) >= length:
+                yield from stripes_of(block, length, likely, common, slices)
             if not part:
-                total = int((block.numbers > 0).sum())
-                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(
-                    (block.lang, "", 0, [""], [total]), KINDS)], NAMES)
+                total = np.int32((block.numbers > 0).sum()).tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([block.lang]), pa.array([""]), pa.array([0], pa.int32()),
+                                                  pa.array([","]), pa.array([total])], NAMES)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Adds up the stripes of each prefix, which come one after another; only the last one stays open."""
         held = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            keys = [batch[name] for name in NAMES[:3]]
+        for batch in (whole.slice(start, stop - start) for whole in batches for start, stop in stretches(
+                np.cumsum(sizes_of(whole), dtype=np.int64))):
+            keys = [batch["lang"].cast(pa.string()), batch["prefix"].cast(pa.string()), batch["slice"]]
             changes = [pc.not_equal(k[1:], k[:-1]).to_numpy(zero_copy_only=False) for k in keys]
             stripe = np.concatenate([[0], np.cumsum(np.logical_or.reduce(changes))])
-            rows = pc.list_parent_indices(batch["words"])
-            flat = pa.table({"stripe": pa.array(stripe).take(rows), "word": batch["words"].flatten(),
-                             "n": batch["counts"].flatten()})
+            words, counts = entries_of(batch)
+            flat = pa.table({"stripe": np.repeat(stripe, sizes_of(batch)), "word": words, "n": counts})
             first = [k[0].as_py() for k in keys]
             if held is not None and held[0] == first:
                 flat = pa.concat_tables([held[1], flat])
@@ -196,20 +253,31 @@ def frequent_phrases(blocks: DataFrame, lengths: list[int], min_count: int, know
         if isinstance(lang, str):
             entries = entries.filter(pc.greater_equal(entries["n"], min_count))
             lang, prefix = (pa.array([value] * len(entries), pa.string()) for value in (lang, prefix))
-        columns = [entries[name].combine_chunks() for name in ("word", "n")]
-        return pa.RecordBatch.from_arrays([lang, prefix, *columns], ["lang", "prefix", "word", "n"])
+        word, n = (entries[name].combine_chunks() for name in ("word", "n"))
+        return pa.RecordBatch.from_arrays([lang, prefix, pc.utf8_rtrim(word, ","), n], ["lang", "prefix", "word", "n"])
 
     return blocks.mapInArrow(build, STRIPES).repartition("lang", "prefix", "slice").sortWithinPartitions(
         "lang", "prefix", "slice").mapInArrow(merge, PHRASES)
 
 
+def upper(keys: np.ndarray) -> np.ndarray:
+    """What stands for ``keys`` in a bitmap a second time, if their phrases are common."""
+    return keys >> np.uint64(32)
+
+
 def phrase_bitmap(phrases: DataFrame, words: int, bits: int) -> bytes:
-    """``bits`` bits, with one set for each phrase of one or two words; the size doesn't depend on the phrases."""
+    """``bits`` bits, with one set for each phrase of ``words`` words, and another if it is common.
+
+    The size doesn't depend on the phrases.
+    """
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = [xxhash.xxh32_intdigest(lang.encode()) for lang in batch["lang"].to_pylist()]
-            key = lambda name: np.fromiter(map(xxhash.xxh64_intdigest, batch[name].to_pylist(), seeds), np.uint64)
-            keys = key("word") if words == 1 else paired(key("prefix"), key("word"))
+            phrases = [f"{prefix} {word}".split(" ")[-words:] for prefix, word in zip(
+                batch["prefix"].to_pylist(), batch["word"].to_pylist(), strict=True)]
+            keys = reduce(paired, (np.fromiter(map(xxhash.xxh64_intdigest, column, seeds), np.uint64, len(seeds))
+                                   for column in zip(*phrases, strict=True))) if phrases else np.empty(0, np.uint64)
+            keys = np.append(keys, upper(keys[batch["n"].to_numpy() >= COMMON]))
             # Spark numbers the bits of a bitmap from 1.
             yield pa.RecordBatch.from_arrays([pa.array((keys & np.uint64(bits - 1)).astype(np.int64) + 1)], ["place"])
 
@@ -224,7 +292,7 @@ def phrase_bitmap(phrases: DataFrame, words: int, bits: int) -> bytes:
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = 4,
-                 min_count: int = 30, subsumed_percent: int = 80, top: int = 2000, salts: int = 16,
+                 min_count: int = 30, subsumed_percent: int = 80, top: int = 2000,
                  block_words: int = 1 << 21) -> DataFrame:
     """The ``top`` phrases of two to ``max_words`` words of each language: lang, rank, phrase, a, l, r, n, score.
 
@@ -244,28 +312,26 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).alias("text"))
     blocks = written(numbered(texts, block_words), "numbered-texts")
-    words = written(frequent_phrases(blocks, [1], min_count, slices=256), "frequent-words")
+    words = written(frequent_phrases(blocks, 1, min_count, slices=256), "frequent-words")
     phrases = words.where("word <> ''")
     known = phrases
-    for lengths in [[2], list(range(3, max_words + 1))]:
-        if lengths and lengths[0] <= max_words:
-            known = written(frequent_phrases(blocks, lengths, min_count, known), "frequent-phrases")
-            phrases = phrases.unionByName(known)
+    for length in range(2, max_words + 1):
+        known = written(frequent_phrases(blocks, length, min_count, known), "frequent-phrases")
+        phrases = phrases.unionByName(known)
     joined = F.when(F.col("prefix") == "", F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word"))
     phrases = phrases.select("lang", joined.alias("phrase"), "n")
 
     cut = phrases.withColumn("parts", F.split("phrase", " ")).where("size(parts) > 1")
     between = lambda start, length: F.array_join(F.slice("parts", start, length), " ")
     size = F.size("parts")
-    # Many phrases start or end with the same common words: those are dealt over several tasks.
-    salt = F.pmod(F.xxhash64("phrase"), F.lit(salts)).alias("salt")
-    cuts = cut.select("lang", "phrase", F.col("n").alias("a"), salt, "parts", F.explode(
-        F.sequence(F.lit(1), size - 1)).alias("k")).withColumns(
-        {"left": between(F.lit(1), F.col("k")), "right": between(F.col("k") + 1, size - F.col("k"))})
-    salted = phrases.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<long>")).alias("salt"))
+    cuts = cut.select("lang", "phrase", F.col("n").alias("a"), "parts", F.explode(
+        F.sequence(F.lit(1), size - 1)).alias("k")).select("lang", "phrase", "a", "k", between(F.lit(1), F.col("k")).alias(
+            "left"), between(F.col("k") + 1, size - F.col("k")).alias("right"))
+    # Phrases grow with the texts and are far larger in memory than on disk, so they are sorted and merged, not sent whole to
+    # every task. Spark splits the many that share a common word.
     for side, name in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(salted.select("lang", "salt", F.col("phrase").alias(side), F.col("n").alias(name)),
-                         ["lang", "salt", side])
+        cuts = cuts.join(phrases.select("lang", F.col("phrase").alias(side), F.col("n").alias(name)).hint("merge"),
+                         ["lang", side])
     share = F.expr("cast(cast(a AS decimal(20, 0)) * 2000000 div (cast(l AS decimal(20, 0)) + r) AS long)")
     scored = cuts.groupBy("lang", "phrase").agg(
         F.first("a").alias("a"), F.min(F.struct(share.alias("score"), "k", "l", "r")).alias("cut"))
@@ -274,7 +340,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     around = cut.where(size > 2).select("lang", "n", F.explode(F.array(
         between(F.lit(1), size - 1), between(F.lit(2), size - 1))).alias("phrase")).groupBy("lang", "phrase").agg(
         F.max("n").alias("longer"))
-    kept = scored.join(around, ["lang", "phrase"], "left").where(
+    kept = scored.join(around.hint("merge"), ["lang", "phrase"], "left").where(
         f"longer IS NULL OR 100 * longer < {subsumed_percent} * a")
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

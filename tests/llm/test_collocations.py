@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from dugout.llm.collocations import collocations
+from dugout.llm.collocations import COMMON, collocations
 
 
 def plain(rows: list[tuple], max_words: int, min_count: int, top: int) -> list[tuple]:
@@ -59,3 +59,18 @@ def test_phrases_match_a_plain_count(spark, texts, limits):
 def test_no_phrases_without_texts(spark):
     docs = spark.createDataFrame([("en", "one two")], "lang string, text string")
     assert collocations(docs).count() == 0 and collocations(docs.limit(0)).count() == 0
+
+
+def test_phrases_of_very_common_words_are_counted_whole(spark):
+    rows = [("en", f"the of w{i % 40} " * 6_000) for i in range(12)]
+    assert sum(text.split().count("the") for _, text in rows) > COMMON
+    found = collocations(spark.createDataFrame(rows, "lang string, text string").repartition(4), block_words=50_000)
+    assert sorted(map(tuple, found.collect())) == plain(rows, 4, 30, 2000)
+
+
+def test_phrases_are_not_sent_whole_to_every_task(spark, capsys):
+    docs = spark.createDataFrame([("en", "one two three four " * 40)], "lang string, text string")
+    collocations(docs).explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    # Only the count of all words, a row for each language, may be.
+    assert plan.count("SortMergeJoin") == 3 and plan.count("BroadcastHashJoin") <= 1
