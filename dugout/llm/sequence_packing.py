@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 
 #: White space to Python that the tokenizers keep as characters.
 KEPT_SPACES = "\x1c\x1d\x1e\x1f"
-#: Words that lower-casing and splitting at punctuation leave in one or two parts.
-SIMPLE_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
+#: Words that lower-casing and splitting at punctuation leave in one or two parts: letters, then any ASCII marks.
+SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long")
 
@@ -40,35 +40,37 @@ class WordIds(dict):
     """Token ids, as little-endian 32-bit bytes, of the words between white space.
 
     For tokenizers that never join text across white space. Words recur, so
-    each is tokenized once; the store starts anew after ``most`` words. Simple
-    words go straight to the vocabulary's merges, if the tokenizer is seen to treat them so.
+    each is tokenized once, as are the parts that several words share; the
+    store starts anew after ``most`` of both. Simple words go straight to the
+    vocabulary's merges, if the tokenizer is seen to treat them so.
     """
 
     def __init__(self, path: str, most: int = 600_000) -> None:
         self.tokenizer, self.most, self.letters = Tokenizer.from_file(path), most, byte_letters()
-        self.merge = self.tokenizer.model.tokenize
-        self.parts: dict[str, bytes] = {}
-        sample = "Größe, À ÿçÖ!? Word Éa; Íà: Øb."
-        self.direct = all(self.simple(*SIMPLE_WORD.fullmatch(w).groups()) == self.encode(w) for w in sample.split())
+        self.merge, self.direct = self.tokenizer.model.tokenize, True
+        sample = "Größe, À ÿçÖ!? Word Éa; Íà: Øb. ... x'' (\"#$%&*+-/<=>@[\\]^_`{|}~) y%%% Z***"
+        self.direct = all(self[w] == self.encode(w) for w in sample.split())
+        self.clear()
 
     def encode(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def part(self, part: str) -> bytes:
-        if (ids := self.parts.get(part)) is None:
-            written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-            ids = self.parts[part] = b"".join(t.id.to_bytes(4, "little") for t in self.merge(written))
-        return ids
-
-    def simple(self, letters: str, marks: str) -> bytes:
-        return self.part(letters.lower()) + (self.part(marks) if marks else b"")
-
     def __missing__(self, word: str) -> bytes:
-        simple = self.direct and SIMPLE_WORD.fullmatch(word)
-        ids = self.simple(*simple.groups()) if simple else self.encode(word)
+        simple = SIMPLE_WORD.fullmatch(word) if self.direct else None
+        if simple is None:
+            ids = self.encode(word)
+        else:
+            letters, marks = simple.groups()
+            lower = letters.lower()
+            if letters and marks:
+                ids = self[lower] + self[marks]
+            elif lower != letters:
+                ids = self[lower]
+            else:
+                written = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+                ids = b"".join([t.id.to_bytes(4, "little") for t in self.merge(written)])
         if len(self) >= self.most:
             self.clear()
-            self.parts.clear()
         if len(word) <= 40:
             self[word] = ids
         return ids

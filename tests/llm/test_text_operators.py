@@ -228,6 +228,16 @@ def test_word_ids_equal_the_tokenizer():
         assert ids.ids(text) == ids.encode(text)
 
 
+def test_parts_that_words_share_are_tokenized_once(monkeypatch):
+    ids = sequence_packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text, merged, merge = "Tree*** tree, TREE%%% tree*** (((*** Öl*** öl%%%", [], ids.merge
+    expected = ids.encode(text)
+    monkeypatch.setattr(ids, "encode", lambda word: pytest.fail(f"{word} is simple"))
+    monkeypatch.setattr(ids, "merge", lambda part: merged.append(part) or merge(part))
+    assert ids.ids(text) == expected
+    assert len(merged) == len(set(merged)) == 6
+
+
 def test_many_finds_in_one_text_and_clashing_names(spark):
     # Made-up addresses, enough of them for many blocks.
     text = " ".join(f"write to user{i}@mail.example or 10.0.0.{i % 300}" for i in range(3000))
