@@ -1,16 +1,19 @@
 """Phrases whose words go together, mined from stripes of next-word counts.
 
-A stripe holds, for one prefix, how often each word comes next. Tasks build the
-stripes of their texts, those of one prefix are merged entry by entry, and what
-is left gives everything the scores need: a phrase's count is an entry in its
-prefix's stripe, the total of all words is that of the empty prefix, and the
-longest stripe entry over or under a phrase says whether a longer phrase
-subsumes it.
-
-Prefixes grow word by word, since a phrase can only be frequent if every part
-of it is: single words first, then pairs of frequent words, then three words
-made of frequent pairs, and so on. What is frequent is sent to the tasks as a bitmap of
-fixed size, where a chance hit costs a needless count and nothing else.
+A stripe holds, for the first word of phrases, how often each of their ends
+follows. Tasks build the stripes of their texts, those of one word are merged
+entry by entry, and what is left gives everything the scores need: a phrase's
+count is an entry in its first word's stripe, the words themselves and their
+total are in that of the empty prefix, as are phrases that start with very common
+words, and the most frequent phrase that is one word longer says whether it is subsumed.
+
+Phrases grow word by word, since one can only be frequent if every part of it
+is: single words first, then pairs of frequent words, then three words made of
+frequent pairs, and so on. Most of those are rare all the same, so before any
+stripe is built they are counted as numbers, many phrases to one number, and
+only those whose number is found often enough go into stripes. What is likely is
+sent to the tasks as a bitmap of fixed size. A chance hit in it or a shared
+number costs a needless count and nothing else.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +41,10 @@ STRIPES = "lang string, prefix string, slice int, words string, counts binary"
 NAMES = ["lang", "prefix", "slice", "words", "counts"]
 PHRASES = "lang string, prefix string, word string, n long"
 BUCKET_BITS = 1 << 15
-#: Stripes of prefixes found this often are cut into slices; others can't have more entries than that.
+#: Phrases are first counted as numbers of so many bits, in slices by the highest ones.
+NUMBER_BITS, SLICE_BITS = 30, 22
+TALLIES = "slice int, gaps binary, counts binary"
+#: Words found this often have no stripe of their own; others' stripes can't have more entries than that.
 COMMON = 1 << 16
 #: Entries that a task sends on or adds up at a time.
 ENTRIES = 1 << 18
@@ -49,9 +56,7 @@ class Block:
     def __init__(self, row: dict):
         self.lang = row["lang"]
         self.words = np.array([b"", *unpacked(row["words"]).split(b",")], object)
-        self.listed = pa.array([w + b"," for w in self.words], pa.binary())
-        planes = np.frombuffer(unpacked(row["numbers"]), np.uint8).reshape(4, -1)
-        self.numbers = np.ascontiguousarray(planes.T).view(np.int32).ravel().astype(np.int64)
+        self.numbers = from_planes(unpacked(row["numbers"])).astype(np.int64)
         seed = xxhash.xxh32_intdigest(self.lang.encode())
         self.keys = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.words), np.uint64, len(self.words))
 
@@ -61,9 +66,31 @@ class Block:
         return reduce(paired, (keys[i:len(keys) - length + 1 + i] for i in range(length)))
 
 
+    def likely(self, length: int, shorter: np.ndarray) -> np.ndarray:
+        """Where ``length`` words in a row start that ``shorter`` has without the last one and without the first one."""
+        if len(self.numbers) < length:
+            return np.empty(0, bool)
+        keys, inside = self.phrase_keys(length - 1), self.numbers > 0
+        within = np.logical_and.reduce([inside[i:i + len(keys)] for i in range(length - 1)]) & has(shorter, keys)
+        return within[:-1] & within[1:]
+
+
+def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks of ``batches``, unpacked one at a time."""
+    return (Block(row) for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist())
+
+
+def planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers: first the lowest byte of each, then the next ones, which are mostly zero and compress well."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def packed(numbers: np.ndarray) -> bytes:
-    """32-bit numbers, compressed: first the lowest byte of each, then the next ones, which are mostly zero."""
-    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    return pa.compress(planes(numbers), "zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> bytes:
@@ -126,48 +153,47 @@ def stretches(ends: np.ndarray) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def stripes_of(block: Block, length: int, likely: np.ndarray, common: np.ndarray, slices: int) -> Iterator[pa.RecordBatch]:
-    """The stripes of all prefixes of ``length - 1`` words.
+def stripes_of(block: Block, length: int, at: np.ndarray, first: int, slices: int = 1) -> Iterator[pa.RecordBatch]:
+    """The stripes of the phrases of ``length`` words that start ``at`` these places.
 
-    ``likely`` marks where a phrase may be frequent, ``common`` where a prefix starts whose stripe is cut into slices.
+    Their prefix is the ``first`` word or, with 0 of them, empty. What follows is dealt to ``slices`` of each stripe.
     """
-    at = np.flatnonzero(likely)
     if not len(at):
         return
     size = len(block.words)
-    # Words are ordered by slice, so that each slice of a stripe is one stretch.
-    slice_of = (block.keys >> np.uint64(40)).astype(np.int64) % slices
+    # The empty prefix is word 0.
+    prefix = block.numbers[at] * first
+    tail = block.numbers[at + first]
+    for i in range(first + 1, length):
+        tail = np.unique(tail * size + block.numbers[at + i], return_inverse=True)[1]
+    # One of the places where each tail stands.
+    spot = np.zeros(tail.max() + 1, np.int64)
+    spot[tail] = at
+    places = [block.numbers[spot + i] for i in range(first, length)]
+    listed = pa.array(reduce(lambda a, b: a + b" " + b, [block.words[p] for p in places]) + b",", pa.binary())
+    # Tails are ordered by slice, so that each slice of a stripe is one stretch.
+    slice_of = (reduce(paired, [block.keys[p] for p in places]) >> np.uint64(40)).astype(np.int64) % slices
     order = np.argsort(slice_of, kind="stable")
-    place = np.empty(size, np.int64)
-    place[order] = np.arange(size)
-    prefix = np.zeros(len(at), np.int64)
-    for i in range(length - 1):
-        prefix = prefix * size + block.numbers[at + i]
-        if i:
-            prefix = np.unique(prefix, return_inverse=True)[1]
-    # One of the places where each prefix stands.
-    spot = np.zeros(prefix.max() + 1, np.int64)
-    spot[prefix] = at
-    entries, counts = np.unique(prefix * size + place[block.numbers[at + length - 1]], return_counts=True)
-    del at, prefix
-    words, spots = order[entries % size], spot[entries // size]
-    part = np.where(common[spots], slice_of[words], 0)
-    starts = np.flatnonzero((np.diff(entries // size, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    entries, counts = np.unique(prefix * len(order) + place[tail], return_counts=True)
+    del at, prefix, tail
+    tails, prefixes = order[entries % len(order)], entries // len(order)
+    part = slice_of[tails]
+    starts = np.flatnonzero((np.diff(prefixes, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
     ends = np.append(starts[1:], len(entries))
-    for first, last in stretches(ends):
-        begin, places = starts[first], spots[starts[first:last]]
-        parts = [block.words[block.numbers[places + i]] for i in range(length - 1)]
-        prefixes = reduce(lambda a, b: a + b" " + b, parts) if parts else np.full(last - first, b"", object)
-        flat = block.listed.take(pa.array(words[begin:ends[last - 1]]))
-        bounds = np.append(starts[first:last], ends[last - 1]) - begin
+    for start, stop in stretches(ends):
+        begin, end, stripes = starts[start], ends[stop - 1], starts[start:stop]
+        flat = listed.take(pa.array(tails[begin:end]))
+        bounds = np.append(stripes, end) - begin
         text = np.frombuffer(flat.buffers()[1], np.int32)[bounds]
-        found, sizes = counts[begin:ends[last - 1]].astype(np.int32), np.diff(bounds)
+        found, sizes = counts[begin:end].astype(np.int32), np.diff(bounds)
         several = np.maximum.reduceat(found, bounds[:-1]) > 1
         yield pa.RecordBatch.from_arrays([
-            pa.array([block.lang] * len(places), pa.string()), pa.array(prefixes, pa.binary()).cast(pa.string()),
-            pa.array(part[starts[first:last]], pa.int32()),
-            pa.StringArray.from_buffers(len(places), pa.py_buffer(text), flat.buffers()[2]),
-            pa.Array.from_buffers(pa.binary(), len(places), [
+            pa.array([block.lang] * len(stripes), pa.string()),
+            pa.array(block.words[prefixes[stripes]], pa.binary()).cast(pa.string()), pa.array(part[stripes], pa.int32()),
+            pa.StringArray.from_buffers(len(stripes), pa.py_buffer(text), flat.buffers()[2]),
+            pa.Array.from_buffers(pa.binary(), len(stripes), [
                 None, pa.py_buffer(np.append(0, np.cumsum(4 * sizes * several)).astype(np.int32)),
                 pa.py_buffer(found[np.repeat(several, sizes)])])], NAMES)
 
@@ -194,34 +220,33 @@ def entries_of(stripes: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     return words, found
 
 
-def frequent_phrases(blocks: DataFrame, length: int, min_count: int, known: DataFrame | None = None,
-                     slices: int = 64, bits: int = 1 << 26) -> DataFrame:
+def frequent_phrases(blocks: DataFrame, length: int, min_count: int, words: Broadcast | None = None,
+                     shorter: Broadcast | None = None, likely: Broadcast | None = None, slices: int = 256) -> DataFrame:
     """Phrases of ``length`` words of the numbered texts found ``min_count`` times or more: lang, prefix, word, n.
 
-    ``known`` holds the frequent phrases that are one word shorter, if there
-    are any. The stripe of a common prefix is cut into ``slices`` by its next
-    words, so no task meets the whole of it.
+    The prefix is the first word. It is empty for single words and for phrases
+    that start with a common word; these share one stripe, cut into ``slices``,
+    so no task meets all phrases of such a word, and a block has as many slices however many words are common.
+    For longer phrases there are bitmaps of the frequent ``words``, of what is likely
+    among phrases one word ``shorter``, and of what is ``likely`` among these.
     The empty prefix has an entry for the empty word, too: the count of all words.
     """
-    part = length - 1
-    bitmap = blocks.sparkSession.sparkContext.broadcast(phrase_bitmap(known, part, bits)) if part else None
-
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.frombuffer(bitmap.value, np.uint8) if part else None
-        for block in (Block(row) for batch in batches for rows in (batch.slice(i, 1) for i in range(len(batch)))
-                      for row in rows.to_pylist()):
-            likely = block.numbers > 0
-            common = np.ones(len(likely), bool)
-            if part and len(likely) >= length:
-                keys = block.phrase_keys(part)
-                within = np.logical_and.reduce([likely[i:i + len(keys)] for i in range(part)]) & has(frequent, keys)
-                likely, common = within[:-1] & within[1:], has(frequent, upper(keys))
-            if len(block.numbers) >= length:
-                yield from stripes_of(block, length, likely, common, slices)
-            if not part:
-                total = np.int32((block.numbers > 0).sum()).tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([block.lang]), pa.array([""]), pa.array([0], pa.int32()),
-                                                  pa.array([","]), pa.array([total])], NAMES)
+        if length > 1:
+            frequent, parts, wholes = (np.frombuffer(b.value, np.uint8) for b in (words, shorter, likely))
+        for block in blocks_in(batches):
+            if length > 1:
+                at = np.flatnonzero(block.likely(length, parts))
+                if len(at):
+                    at = at[has(wholes, block.phrase_keys(length)[at])]
+                common = has(frequent, upper(block.keys))[block.numbers[at]]
+                yield from stripes_of(block, length, at[~common], 1)
+                yield from stripes_of(block, length, at[common], 0, slices)
+                continue
+            at = np.flatnonzero(block.numbers)
+            yield from stripes_of(block, length, at, 0, slices)
+            yield pa.RecordBatch.from_arrays([pa.array([block.lang]), pa.array([""]), pa.array([0], pa.int32()),
+                                              pa.array([","]), pa.array([np.int32(len(at)).tobytes()])], NAMES)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Adds up the stripes of each prefix, which come one after another; only the last one stays open."""
@@ -265,24 +290,65 @@ def upper(keys: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(32)
 
 
-def phrase_bitmap(phrases: DataFrame, words: int, bits: int) -> bytes:
-    """``bits`` bits, with one set for each phrase of ``words`` words, and another if it is common.
-
-    The size doesn't depend on the phrases.
-    """
+def word_bitmap(words: DataFrame, bits: int = 1 << 26) -> bytes:
+    """A bitmap with one bit set for each of ``words``, and another if it is common."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = [xxhash.xxh32_intdigest(lang.encode()) for lang in batch["lang"].to_pylist()]
-            phrases = [f"{prefix} {word}".split(" ")[-words:] for prefix, word in zip(
-                batch["prefix"].to_pylist(), batch["word"].to_pylist(), strict=True)]
-            keys = reduce(paired, (np.fromiter(map(xxhash.xxh64_intdigest, column, seeds), np.uint64, len(seeds))
-                                   for column in zip(*phrases, strict=True))) if phrases else np.empty(0, np.uint64)
+            keys = np.fromiter(map(xxhash.xxh64_intdigest, batch["word"].to_pylist(), seeds), np.uint64, len(seeds))
             keys = np.append(keys, upper(keys[batch["n"].to_numpy() >= COMMON]))
-            # Spark numbers the bits of a bitmap from 1.
-            yield pa.RecordBatch.from_arrays([pa.array((keys & np.uint64(bits - 1)).astype(np.int64) + 1)], ["place"])
+            yield pa.RecordBatch.from_arrays([pa.array((keys & np.uint64(bits - 1)).astype(np.int64))], ["place"])
+
+    return bitmap_of(words.mapInArrow(places, "place long"), bits)
+
+
+def likely_phrases(blocks: DataFrame, length: int, min_count: int, shorter: Broadcast, bits: int = 1 << 26) -> bytes:
+    """A bitmap that has all phrases of ``length`` words found ``min_count`` times or more, and few others.
 
-    buckets = phrases.mapInArrow(places, "place long").groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("part"))
+    Phrases with a part that ``shorter`` lacks are left out. The others are
+    counted by number, so a task needs as much memory as a slice has numbers, whatever the texts hold.
+    """
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = np.frombuffer(shorter.value, np.uint8)
+        edges = np.arange((1 << NUMBER_BITS - SLICE_BITS) + 1) << SLICE_BITS
+        for block in blocks_in(batches):
+            at = np.flatnonzero(block.likely(length, parts))
+            if not len(at):
+                continue
+            keys = block.phrase_keys(length)[at] & np.uint64((1 << NUMBER_BITS) - 1)
+            found, counts = np.unique(keys.astype(np.int32), return_counts=True)
+            counts, bounds = counts.astype(np.int32), np.searchsorted(found, edges)
+            held = np.flatnonzero(np.diff(bounds))
+            spans = [slice(bounds[i], bounds[i + 1]) for i in held]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(held, pa.int32()),
+                pa.array([planes(np.diff(found[s], prepend=np.int32(i << SLICE_BITS))) for i, s in zip(
+                    held, spans, strict=True)], pa.binary()),
+                pa.array([planes(counts[s]) for s in spans], pa.binary())], ["slice", "gaps", "counts"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds up the tallies of each slice, which come one after another, and tells each number that gets to ``min_count``."""
+        current, seen, least = None, None, max(min_count, 1)
+        for batch in batches:
+            for part, gaps, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if part != current:
+                    current, seen = part, np.zeros(1 << SLICE_BITS, np.int64)
+                at = np.cumsum(from_planes(gaps), dtype=np.int64)
+                before = seen[at]
+                seen[at] = after = before + from_planes(counts)
+                reached = at[(before < least) & (after >= least)] + (part << SLICE_BITS)
+                yield pa.RecordBatch.from_arrays([pa.array(reached & (bits - 1))], ["place"])
+
+    return bitmap_of(blocks.mapInArrow(tally, TALLIES).repartition("slice").sortWithinPartitions("slice").mapInArrow(
+        merge, "place long"), bits)
+
+
+def bitmap_of(places: DataFrame, bits: int) -> bytes:
+    """``bits`` bits, of which those at ``places``, from 0 on, are set. The size doesn't depend on their number."""
+    # Spark numbers the bits of a bitmap from 1.
+    place = F.col("place") + 1
+    buckets = places.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("part"))
     whole = bytearray(bits // 8)
     # Bounded: as many bytes as the bitmap has.
     for bucket, part in buckets.collect():
@@ -312,12 +378,14 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).alias("text"))
     blocks = written(numbered(texts, block_words), "numbered-texts")
-    words = written(frequent_phrases(blocks, 1, min_count, slices=256), "frequent-words")
+    words = written(frequent_phrases(blocks, 1, min_count), "frequent-words")
     phrases = words.where("word <> ''")
-    known = phrases
+    send = docs.sparkSession.sparkContext.broadcast
+    frequent = shorter = send(word_bitmap(phrases))
     for length in range(2, max_words + 1):
-        known = written(frequent_phrases(blocks, length, min_count, known), "frequent-phrases")
-        phrases = phrases.unionByName(known)
+        likely = send(likely_phrases(blocks, length, min_count, shorter))
+        found = frequent_phrases(blocks, length, min_count, frequent, shorter, likely)
+        phrases, shorter = phrases.unionByName(written(found, "frequent-phrases")), likely
     joined = F.when(F.col("prefix") == "", F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word"))
     phrases = phrases.select("lang", joined.alias("phrase"), "n")
 

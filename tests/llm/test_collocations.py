@@ -6,9 +6,22 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from dugout.llm.collocations import COMMON, collocations
+from dugout.llm.collocations import (
+    COMMON,
+    Block,
+    collocations,
+    frequent_phrases,
+    likely_phrases,
+    numbered,
+    packed,
+    sizes_of,
+    stripes_of,
+    word_bitmap,
+)
 
 
 def plain(rows: list[tuple], max_words: int, min_count: int, top: int) -> list[tuple]:
@@ -74,3 +87,21 @@ def test_phrases_are_not_sent_whole_to_every_task(spark, capsys):
     plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     # Only the count of all words, a row for each language, may be.
     assert plan.count("SortMergeJoin") == 3 and plan.count("BroadcastHashJoin") <= 1
+
+
+def test_common_words_share_their_slices():
+    words = pa.compress(b",".join(b"w%d" % i for i in range(1000)), "zstd", asbytes=True)
+    block = Block({"lang": "en", "words": words, "numbers": packed(np.tile(np.arange(1, 1001, dtype=np.int32), 3))})
+    batches = list(stripes_of(block, 3, np.arange(2998), 0, 16))
+    assert sum(map(len, batches)) == 16 and sum(sizes_of(b).sum() for b in batches) == 1000
+
+
+def test_rare_phrases_of_frequent_words_are_not_likely(spark):
+    dice = random.Random(5)
+    rare = [f"w{i}" for i in range(100)] * 40
+    dice.shuffle(rare)
+    blocks = numbered(spark.createDataFrame([("en", " ".join(rare)), *[("en", "new york")] * 40], "lang string, text string"), 500)
+    words = frequent_phrases(blocks, 1, 30).where("word <> ''")
+    assert words.count() == 102
+    likely = likely_phrases(blocks, 2, 30, spark.sparkContext.broadcast(word_bitmap(words)))
+    assert np.unpackbits(np.frombuffer(likely, np.uint8)).sum() == 1
