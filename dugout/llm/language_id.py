@@ -100,6 +100,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], keep: list[str], t
             yield pd.DataFrame([classify(t, packers, least_lead) for t in texts],
                                columns=["lang_pred", "score", "clear"])
 
-    found = docs.select(F.struct(*keep).alias("kept"), predicted(F.col(text_col)).alias("found"))
+    # A filter on a deterministic function's answer would pack every text a second time.
+    once = predicted.asNondeterministic()
+    found = docs.select(F.struct(*keep).alias("kept"), once(F.col(text_col)).alias("found"))
     return found.select("kept.*", "found.lang_pred", "found.score", (
         F.col("found.clear") & (F.col("found.score") >= least_margin)).alias("accepted"))

@@ -40,6 +40,11 @@ def test_language_drops_only_texts_without_one(spark, docs):
     assert found == Counter(r.doc_id for r in docs.collect() if r.text)
 
 
+def test_choosing_by_language_identifies_each_text_once(spark, docs):
+    plan = STAGES["language"](spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [") == 1
+
+
 def test_one_of_each_class_stays(spark, docs):
     found = Counter(r[0] for r in after(spark, docs, "near_duplicates"))
     assert found == Counter([*range(8), *range(10, 18), 22, 22, 23])
